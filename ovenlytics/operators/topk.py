@@ -1,0 +1,44 @@
+"""Skew-safe "first k" and "top k" helpers.
+
+A single group (for example the walk-in order that collects every blank-id
+line of a branch) can hold a large share of all rows, so no helper here sorts
+or collects a whole group in one task.  Each first reduces to one row per
+(group, value) with a map-side partial aggregate, then keeps the best ``k``
+inside hash-salted sub-groups, and only then ranks the at most ``k * salts``
+survivors of a group.  The result is exact.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_SALTS = 32
+
+
+def best_k_rows(df: DataFrame, keys: list[str], order: list[Column], k: int,
+                salt_by: Column, salts: int = DEFAULT_SALTS, rank_col: str = "rank") -> DataFrame:
+    """Keep the ``k`` best rows of each group of ``keys`` by ``order`` (exact, skew-safe).
+
+    ``salt_by`` must be a column that distinguishes the rows within a group (a value hash);
+    ``df`` should already hold one row per (group, value).  Adds ``rank_col`` (1..k).
+    """
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
+    w_salt = Window.partitionBy(*keys, "_salt").orderBy(*order)
+    local = salted.withColumn("_r", F.row_number().over(w_salt)).where(F.col("_r") <= k)
+    w_all = Window.partitionBy(*keys).orderBy(*order)
+    return (local.withColumn(rank_col, F.row_number().over(w_all))
+            .where(F.col(rank_col) <= k).drop("_salt", "_r"))
+
+
+def first_distinct(df: DataFrame, key: str, value: str, pos: list[str], k: int, out: str,
+                   salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Per ``key``, the first ``k`` distinct ``value``s in ``pos`` order, as an array column ``out``.
+
+    Returns one row per key that has at least one value.
+    """
+    first_seen = df.groupBy(key, value).agg(F.min(F.struct(*pos)).alias("_first"))
+    kept = best_k_rows(first_seen, [key], [F.col("_first")], k, F.col(value), salts, "_rank")
+    return kept.groupBy(key).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_rank", value))), lambda s: s[value]).alias(out)
+    )
