@@ -21,7 +21,9 @@ def filter_items(items: DataFrame, spec: FilterSpec = FilterSpec()) -> DataFrame
     """AND of brand, inclusive date range, branch, status, filling and campaign.
 
     An empty list means no filter on that field; undated lines pass every date
-    filter; cancelled lines are dropped unless the spec includes them.
+    filter; cancelled lines are dropped unless the spec includes them.  Run it on
+    stored items (a table or checkpoint): Catalyst pushes filters through
+    projections by inlining them, which would repeat the cleansing expressions.
     """
     cond = _in("brand_code", spec.brands) & _in("branch", spec.branches) & _in("status", spec.statuses)
     cond = cond & _in("filling", spec.fillings) & _in("campaign", spec.campaigns)

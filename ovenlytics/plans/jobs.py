@@ -1,19 +1,34 @@
 """Runnable jobs: each takes a Spark session and the folder holding the tables.
 
-A job reads the parquet tables it needs from the folder, runs the operators
-and returns a lazy DataFrame.  The folder layout is ``<folder>/<table>.parquet``.
+A job reads the parquet tables it needs from ``<folder>/<table>.parquet``, runs
+the operators and returns a lazy DataFrame.  Parameters that a report screen
+would offer (brand, dates, clock, thresholds) are keyword arguments with the
+defaults of the standard report run.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenlytics.config import DEFAULT_RULES, FilterSpec, Rules
-from ovenlytics.operators import cleanse, filters, orders, sales
+from ovenlytics.config import DEFAULT_RULES, FilterSpec, LatenessPolicy, Rules
+from ovenlytics.operators import cleanse, filters, lateness, management, operations, orders, quality, sales
 from ovenlytics.operators.orders import ActiveSets
+from ovenlytics.plans import pack, sinks
+from ovenlytics.session import scratch_path
+from ovenlytics.sources import database, sheet
 from ovenlytics.sources.tables import read_table
 
+STANDARD_AS_OF = _dt.datetime(2026, 4, 1, 12, 0)
+
+
+def standard_policy(as_of: _dt.datetime = STANDARD_AS_OF, grace: int = 10, risk: int = 30) -> LatenessPolicy:
+    return LatenessPolicy(as_of=as_of, grace=grace, risk=risk)
+
+
+# ---- inputs ---------------------------------------------------------------
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "order_lines")
@@ -29,8 +44,505 @@ def active(spark: SparkSession, folder: str, spec: FilterSpec = FilterSpec(),
     return orders.active_sets(filters.filter_items(items(spark, folder, rules), spec))
 
 
-# ---- flagship -------------------------------------------------------------
+def stored_items(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Cleansed lines written once to the shared checkpoint folder.
+
+    Filters on derived columns (dates, brands, search text) must run on stored
+    items: pushed through the cleansing projections they would repeat the
+    parsing expressions inside the filter.
+    """
+    return items(spark, folder, rules).checkpoint()
+
+
+def _step(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+    return items(spark, folder).select("line_seq", *cols)
+
+
+# ---- cleansing steps ------------------------------------------------------
+
+def normalize_digits(spark, folder):
+    return cleanse.normalize_digits(order_lines(spark, folder))
+
+
+def clean_amounts(spark, folder):
+    return _step(spark, folder, "order_total", "item_total", "unit_price")
+
+
+def clean_quantities(spark, folder):
+    return _step(spark, folder, "qty")
+
+
+def resolve_brands(spark, folder):
+    return items(spark, folder).select("line_seq", "brand_code", F.col("brand").alias("brand_name"))
+
+
+def resolve_branches(spark, folder):
+    return _step(spark, folder, "branch_code", "branch_name", "branch")
+
+
+def assign_order_keys(spark, folder):
+    return _step(spark, folder, "order_key", "order_no")
+
+
+def normalize_products(spark, folder):
+    return _step(spark, folder, "product")
+
+
+def normalize_fillings(spark, folder):
+    return _step(spark, folder, "filling")
+
+
+def repair_schedule(spark, folder):
+    return _step(spark, folder, "date_text", "time_text", "was_repaired")
+
+
+def derive_pickup(spark, folder):
+    return _step(spark, folder, "pickup_ts", "pickup_date", "pickup_hour")
+
+
+def derive_handoff(spark, folder):
+    return _step(spark, folder, "handoff_ts")
+
+
+def bucket_hours(spark, folder):
+    return _step(spark, folder, "pickup_hour", "hour_label", "hour_range")
+
+
+def flag_statuses(spark, folder):
+    return _step(spark, folder, "status", "is_cancelled", "is_completed")
+
+
+def tag_addons(spark, folder):
+    return _step(spark, folder, "is_addon", "addon_category")
+
+
+def tag_campaigns(spark, folder):
+    return _step(spark, folder, "campaign")
+
+
+def extract_phones(spark, folder):
+    return _step(spark, folder, "phone")
+
+
+def add_contact_links(spark, folder):
+    return _step(spark, folder, "phone_intl", "contact_link")
+
+
+def tag_follow_ups(spark, folder):
+    return _step(spark, folder, "reasons", "needs_action")
+
+
+def localize_timestamps(spark, folder):
+    rows = read_table(spark, folder, "db_order_rows")
+    return cleanse.localize_timestamps(
+        rows, {"pickup_local": "pickup_datetime", "handoff_local": "courier_handoff_datetime"})
+
+
+def prepare_items(spark, folder):
+    return items(spark, folder)
+
+
+def rollup_orders(spark, folder):
+    return orders.rollup_orders(items(spark, folder)).select(
+        "order_key", "order_no", "customer", "brand", "branch", "status", "pickup_ts", "order_total",
+        "line_count", "main_count", "addon_count", "has_addons", "needs_action", "is_cancelled")
+
+
+def load_audit(spark, folder):
+    return quality.load_audit(order_lines(spark, folder))
+
+
+# ---- filters and listings ---------------------------------------------------
+
+def filter_items(spark, folder, brands=("MIZZLE",), date_from=_dt.date(2026, 3, 1), date_to=_dt.date(2026, 3, 31)):
+    spec = FilterSpec(brands=tuple(brands), date_from=date_from, date_to=date_to)
+    return filters.filter_items(stored_items(spark, folder), spec).select(
+        "line_seq", "order_key", "brand", "branch", "pickup_date", "is_cancelled")
+
+
+def search_items(spark, folder, text="photo"):
+    live = stored_items(spark, folder).where(~F.col("is_cancelled"))
+    return filters.search_items(live, text).select("line_seq", "order_key", "note")
 
-def sales_by_branch(spark: SparkSession, folder: str) -> DataFrame:
+
+def filter_facets(spark, folder, brand="TORTA"):
+    return filters.filter_facets(items(spark, folder), brand)
+
+
+def default_date_range(spark, folder, today=_dt.date(2026, 7, 15)):
+    return filters.default_date_range(items(spark, folder), today)
+
+
+def need_action(spark, folder):
+    return filters.need_action(active(spark, folder).items)
+
+
+def data_quality_details(spark, folder):
+    return filters.data_quality_details(active(spark, folder).lines)
+
+
+def multi_item_orders(spark, folder):
+    return filters.multi_item_orders(active(spark, folder).orders)
+
+
+def variety_order_details(spark, folder):
+    return filters.variety_order_details(active(spark, folder).filled)
+
+
+# ---- core reports -----------------------------------------------------------
+
+def sales_by_branch(spark, folder):
     """Branch sales report over all non-cancelled orders."""
     return sales.sales_by_branch(active(spark, folder).orders)
+
+
+def sales_by_hour(spark, folder):
+    return sales.sales_by_hour(active(spark, folder).orders)
+
+
+def status_report(spark, folder):
+    return sales.status_report(active(spark, folder).orders)
+
+
+def product_performance(spark, folder):
+    return sales.product_performance(active(spark, folder).main)
+
+
+def product_by_branch(spark, folder):
+    return sales.product_by_branch(active(spark, folder).main)
+
+
+def variety_report(spark, folder):
+    return sales.variety_report(active(spark, folder).filled)
+
+
+def variety_by_branch(spark, folder):
+    return sales.variety_by_branch(active(spark, folder).filled)
+
+
+def variety_by_product(spark, folder):
+    return sales.variety_by_product(active(spark, folder).filled)
+
+
+def variety_by_hour(spark, folder):
+    return sales.variety_by_hour(active(spark, folder).filled)
+
+
+def variety_by_campaign(spark, folder):
+    return sales.variety_by_campaign(active(spark, folder).filled)
+
+
+def addons_summary(spark, folder):
+    return sales.addons_summary(active(spark, folder).addons)
+
+
+def addons_by_branch(spark, folder):
+    return sales.addons_by_branch(active(spark, folder).addons)
+
+
+def campaign_summary(spark, folder):
+    return sales.campaign_summary(active(spark, folder).items)
+
+
+def campaign_products(spark, folder):
+    return sales.campaign_products(active(spark, folder).items)
+
+
+def need_action_reasons(spark, folder):
+    return sales.need_action_reasons(active(spark, folder).items)
+
+
+def data_quality_summary(spark, folder):
+    return quality.data_quality_summary(active(spark, folder).lines)
+
+
+def advanced_data_quality_score(spark, folder):
+    return quality.advanced_data_quality_score(active(spark, folder).lines)
+
+
+def branch_hour_heatmap(spark, folder):
+    return sales.branch_hour_heatmap(active(spark, folder).orders)
+
+
+def branch_variety_heatmap(spark, folder):
+    return sales.branch_variety_heatmap(active(spark, folder).filled)
+
+
+def product_variety_heatmap(spark, folder):
+    return sales.product_variety_heatmap(active(spark, folder).filled)
+
+
+def branch_product_prep(spark, folder):
+    return sales.branch_product_prep(active(spark, folder).main)
+
+
+def branch_filling_prep(spark, folder):
+    return sales.branch_filling_prep(active(spark, folder).items)
+
+
+def branch_addon_prep(spark, folder):
+    return sales.branch_addon_prep(active(spark, folder).addons)
+
+
+def branch_orders_by_hour(spark, folder):
+    return sales.branch_orders_by_hour(active(spark, folder).items)
+
+
+def order_digest(spark, folder):
+    return orders.order_digest(active(spark, folder).items)
+
+
+# ---- management ---------------------------------------------------------------
+
+def advanced_branch_ranking(spark, folder):
+    s = active(spark, folder)
+    return management.advanced_branch_ranking(s.orders, s.items)
+
+
+def advanced_product_value(spark, folder):
+    return management.advanced_product_value(active(spark, folder).main)
+
+
+def advanced_filling_intelligence(spark, folder):
+    return management.advanced_filling_intelligence(active(spark, folder).filled)
+
+
+def advanced_filling_by_branch_rank(spark, folder):
+    return management.advanced_filling_by_branch_rank(active(spark, folder).filled)
+
+
+def advanced_campaign_performance(spark, folder):
+    return management.advanced_campaign_performance(active(spark, folder).items)
+
+
+def advanced_addons_opportunity_branch(spark, folder):
+    return management.advanced_addons_opportunity_branch(active(spark, folder).orders)
+
+
+def advanced_addons_product_opportunity(spark, folder):
+    s = active(spark, folder)
+    return management.advanced_addons_product_opportunity(s.main, s.orders)
+
+
+def advanced_notes_by_product(spark, folder):
+    return management.advanced_notes_by_product(active(spark, folder).items)
+
+
+def advanced_notes_keywords(spark, folder):
+    return management.advanced_notes_keywords(active(spark, folder).items)
+
+
+def advanced_hourly_capacity(spark, folder):
+    s = active(spark, folder)
+    return management.advanced_hourly_capacity(s.orders, s.items)
+
+
+def advanced_executive_summary(spark, folder):
+    s = active(spark, folder)
+    return management.advanced_executive_summary(s.orders, s.main)
+
+
+# ---- lateness -------------------------------------------------------------------
+
+def _late(spark, folder, name, policy=None):
+    return pack.lateness_pack(active(spark, folder), policy or standard_policy())[name]
+
+
+def classify_lateness(spark, folder):
+    return _late(spark, folder, "classify_lateness")
+
+
+def late_action_center(spark, folder):
+    return _late(spark, folder, "late_action_center")
+
+
+def late_orders(spark, folder):
+    return _late(spark, folder, "late_orders")
+
+
+def late_risk_orders(spark, folder):
+    return _late(spark, folder, "late_risk_orders")
+
+
+def late_delivered_late(spark, folder):
+    return _late(spark, folder, "late_delivered_late")
+
+
+def late_pending_late(spark, folder):
+    return _late(spark, folder, "late_pending_late")
+
+
+def late_by_branch(spark, folder):
+    return _late(spark, folder, "late_by_branch")
+
+
+def late_by_hour(spark, folder):
+    return _late(spark, folder, "late_by_hour")
+
+
+def late_reasons(spark, folder):
+    return _late(spark, folder, "late_reasons")
+
+
+def late_summary(spark, folder):
+    return _late(spark, folder, "late_summary")
+
+
+def late_branch_hour_heatmap(spark, folder):
+    return _late(spark, folder, "late_branch_hour_heatmap")
+
+
+# ---- operations -------------------------------------------------------------------
+
+def production_queue(spark, folder):
+    return operations.production_queue(active(spark, folder).items)
+
+
+def action_center(spark, folder):
+    return operations.action_center(active(spark, folder).items)
+
+
+def daily_operations(spark, folder):
+    return operations.daily_operations(active(spark, folder).orders)
+
+
+def branch_prep_sheet(spark, folder):
+    return operations.branch_prep_sheet(active(spark, folder).items)
+
+
+def queue_view(spark, folder):
+    queue = operations.production_queue(active(spark, folder).items)
+    return operations.queue_view(queue, priorities=("high",), hide_addons=True)
+
+
+def action_view(spark, folder, reason="photo"):
+    return operations.action_view(operations.action_center(active(spark, folder).items), reason=reason)
+
+
+def print_batch(spark, folder, limit=140):
+    return operations.print_batch(operations.production_queue(active(spark, folder).items), limit)
+
+
+def filling_mix(spark, folder):
+    return operations.filling_mix(sales.variety_report(active(spark, folder).filled))
+
+
+def top_fillings_by(spark, folder):
+    return operations.top_fillings_by(active(spark, folder).filled)
+
+
+def top_matrix(spark, folder):
+    return operations.top_matrix(active(spark, folder).filled)
+
+
+def leaderboard(spark, folder, k=15):
+    perf = sales.product_performance(active(spark, folder).main)
+    return operations.leaderboard(perf, k, [F.desc("sales"), F.desc("qty"), F.asc("product")]).select(
+        F.col("pos").cast("int"), "product", "sales", "qty", "orders", "avg_price", "need_action")
+
+
+def product_deep_dive(spark, folder):
+    s = active(spark, folder)
+    return operations.product_deep_dive(s.main, s.orders)
+
+
+def branch_deep_dive(spark, folder):
+    s = active(spark, folder)
+    return operations.branch_deep_dive(s.orders, s.main)
+
+
+def headline_kpis(spark, folder, policy=None):
+    s = active(spark, folder)
+    classified = lateness.classify_lateness(s.orders, policy or standard_policy())
+    return operations.headline_kpis(s.items, s.orders, classified)
+
+
+def view_kpis(spark, folder):
+    s = active(spark, folder)
+    return operations.view_kpis(operations.production_queue(s.items), operations.action_center(s.items),
+                                sales.variety_report(s.filled))
+
+
+def alerts(spark, folder, policy=None):
+    s = active(spark, folder)
+    classified = lateness.classify_lateness(s.orders, policy or standard_policy())
+    kpis = operations.headline_kpis(s.items, s.orders, classified)
+    return operations.alerts(kpis, operations.action_center(s.items))
+
+
+def branch_prep_summary(spark, folder):
+    s = active(spark, folder)
+    return operations.branch_prep_summary(
+        operations.production_queue(s.items), operations.action_center(s.items),
+        sales.branch_product_prep(s.main), sales.branch_filling_prep(s.items))
+
+
+def queue_load(spark, folder):
+    return operations.queue_load(operations.production_queue(active(spark, folder).items))
+
+
+def apply_follow_up_edits(spark, folder):
+    actions = operations.action_center(active(spark, folder).items)
+    return operations.apply_follow_up_edits(actions, read_table(spark, folder, "follow_up_edits", spread=False))
+
+
+# ---- sources ----------------------------------------------------------------------
+
+def sheet_ingest(spark, folder):
+    return sheet.conform_headers(read_table(spark, folder, "sheet_lines"))
+
+
+def sheet_sales_by_branch(spark, folder):
+    raw = sheet.conform_headers(read_table(spark, folder, "sheet_lines"))
+    return sales.sales_by_branch(orders.active_sets(filters.filter_items(cleanse.prepare_items(raw))).orders)
+
+
+def scan_order_table(spark, folder, company_id=11, max_rows=50_000):
+    rows = database.scan_order_table(read_table(spark, folder, "db_order_rows"), company_id, max_rows)
+    return rows.select("id", "delivery_date", "created_at")
+
+
+def db_export_ingest(spark, folder, company_id=11):
+    rows = database.scan_order_table(read_table(spark, folder, "db_order_rows"), company_id)
+    return database.conform_db_export(rows)
+
+
+def db_sales_by_branch(spark, folder, company_id=11):
+    raw = db_export_ingest(spark, folder, company_id)
+    return sales.sales_by_branch(orders.active_sets(filters.filter_items(cleanse.prepare_items(raw))).orders)
+
+
+# ---- whole-pack jobs -----------------------------------------------------------------
+
+def _kept_sets(spark, folder, spec: FilterSpec = FilterSpec()) -> ActiveSets:
+    """Cleanse once and keep the result: items and orders are checkpointed to the shared folder."""
+    kept = stored_items(spark, folder)
+    lines = filters.filter_items(kept, spec)
+    return ActiveSets(lines, orders.rollup_orders(lines).checkpoint())
+
+
+def report_pack_refresh(spark, folder, out=None, policy=None):
+    """Cleanse once, roll up once, write every report of the pack and return the manifest."""
+    reports = pack.report_pack(_kept_sets(spark, folder), policy or standard_policy())
+    return sinks.write_report_pack(spark, reports, out or scratch_path(spark, "report_pack"))
+
+
+def report_pack_export(spark, folder, out=None, fmt="csv", policy=None):
+    """Export the pack in a text format (lists joined, timestamps as text) with its manifest."""
+    reports = pack.report_pack(_kept_sets(spark, folder), policy or standard_policy())
+    return sinks.write_report_pack(spark, reports, out or scratch_path(spark, "report_export"), fmt)
+
+
+BRANCH_PACK = ("branch_prep_sheet", "production_queue", "action_center", "branch_product_prep",
+               "branch_filling_prep", "branch_addon_prep", "branch_orders_by_hour")
+
+
+def branch_pack_export(spark, folder, out=None, policy=None):
+    reports = pack.report_pack(_kept_sets(spark, folder), policy or standard_policy())
+    return sinks.write_branch_packs(spark, {n: reports[n] for n in BRANCH_PACK},
+                                    out or scratch_path(spark, "branch_packs"))
+
+
+def late_order_pack(spark, folder, out=None, policy=None):
+    reports = pack.lateness_pack(_kept_sets(spark, folder), policy or standard_policy())
+    return sinks.write_report_pack(spark, reports, out or scratch_path(spark, "late_pack"))

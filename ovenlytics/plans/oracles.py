@@ -1,0 +1,21 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, for tests."""
+
+LOAD_AUDIT = """
+SELECT count(*)::BIGINT AS rows_loaded,
+       count(*) FILTER (WHERE regexp_replace(coalesce(time_raw, ''), '^\\s+|\\s+$', '', 'g') = '')::BIGINT
+         AS blank_time_rows
+FROM order_lines
+"""
+
+SCAN_ORDER_TABLE = """
+SELECT id, delivery_date, created_at
+FROM db_order_rows
+WHERE company_id = 11
+ORDER BY delivery_date DESC NULLS LAST, created_at DESC NULLS LAST, id DESC
+LIMIT 50000
+"""
+
+ORACLES = {
+    "load_audit": LOAD_AUDIT,
+    "scan_order_table": SCAN_ORDER_TABLE,
+}
