@@ -178,5 +178,5 @@ def hour_label(hour: Column, no_time: str) -> Column:
 
 
 def minutes_between(start: Column, end: Column) -> Column:
-    """Signed minutes from ``start`` to ``end`` as a double (seconds kept)."""
-    return F.timestamp_diff("SECOND", start, end) / 60.0
+    """Signed minutes from ``start`` to ``end`` as a double (to the microsecond)."""
+    return F.timestamp_diff("MICROSECOND", start, end) / 60_000_000.0

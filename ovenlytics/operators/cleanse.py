@@ -28,7 +28,7 @@ RAW_ROLES = (
 DECIMAL = "decimal(18,4)"
 
 
-def with_raw_roles(raw: DataFrame) -> DataFrame:
+def with_raw_roles(raw: DataFrame, keep=()) -> DataFrame:
     """Give a raw frame every role (missing ones as ""), nulls as "", and a ``line_seq``.
 
     A source without a stable line id gets one from ``monotonically_increasing_id``;
@@ -37,7 +37,7 @@ def with_raw_roles(raw: DataFrame) -> DataFrame:
     cols = set(raw.columns)
     seq = F.col("line_seq").cast("bigint") if "line_seq" in cols else F.monotonically_increasing_id()
     roles = [T.blank_if_null(F.col(f"`{r}`")).alias(r) if r in cols else F.lit("").alias(r) for r in RAW_ROLES]
-    return raw.select(seq.alias("line_seq"), *roles)
+    return raw.select(seq.alias("line_seq"), *roles, *keep)
 
 
 def _code_cell(up: Column) -> Column:
@@ -72,21 +72,24 @@ def _reasons(low: Column, has_phone: Column, long_note: Column, rules: Rules) ->
     return F.array_compact(F.array(*tags))
 
 
-def prepare_items(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def prepare_items(raw: DataFrame, rules: Rules = DEFAULT_RULES, keep=()) -> DataFrame:
     """Cleanse raw order lines into ``items`` (one row per line, no shuffle).
 
+    ``keep`` names extra input columns (for example a change feed's version) carried through.
+
     Stages materialise every reused intermediate as a column, so each regular
     expression runs once per cell and generated code stays compact.
     """
     tz = rules.time_zone
     c = F.col
-    lines = with_raw_roles(raw).withColumn(
+    keep = list(keep)
+    lines = with_raw_roles(raw, keep).withColumn(
         "store_text",
         F.when(T.strip(c("store_text")) != "", c("store_text")).otherwise(c("source_branch")))
 
     # Stage 1: stripped, ASCII-digit text.
     s1 = lines.select(
-        "line_seq", "order_no", "order_id", "customer", "store_text", "item_id", "dish_id",
+        *keep, "line_seq", "order_no", "order_id", "customer", "store_text", "item_id", "dish_id",
         "product", "filling", "note", "discount", "date_raw", "time_raw", "handoff_raw",
         T.strip(c("status")).alias("status_text"),
         *[F.regexp_replace(T.ascii_digits(n), ",", "").alias(f"_{n}")
@@ -193,7 +196,7 @@ def prepare_items(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         T.map_lookup(brand_code, rules.brand_names, brand_code))
     branch = F.when(brand_code != "", F.concat_ws(" - ", brand_code, c("branch_name"))).otherwise(c("branch_name"))
     out = s6.select(
-        "line_seq",
+        *keep, "line_seq",
         order_key.alias("order_key"),
         F.when(T.strip(c("order_no")) == "", c("_base")).otherwise(c("order_no")).alias("order_no"),
         "customer", "store_text", "item_id", "dish_id",

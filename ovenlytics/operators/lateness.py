@@ -6,7 +6,7 @@ grading is reproducible and can be re-run for any tick.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenlytics.config import LatenessPolicy
@@ -191,3 +191,84 @@ def late_branch_hour_heatmap(late: DataFrame) -> DataFrame:
     m = _matrix(late.where(F.col("pickup_hour").isNotNull()), "branch", "pickup_hour", F.count(F.lit(1)))
     return m.select("branch", "pickup_hour", F.coalesce("_v", F.lit(0)).cast("bigint").alias("late_orders")) \
         .orderBy("branch", "pickup_hour")
+
+
+# ---- lateness over a moving clock -------------------------------------------------
+
+_FLOOR = "0001-01-01 00:00:00"
+
+
+def _first_gap_above(n: int) -> int:
+    """Smallest gap u (microseconds after pickup) whose half-even rounded minutes exceed ``n``."""
+    base = (60 * n + 30) * 1_000_000
+    return base if n % 2 == 1 else base + 1
+
+
+def status_intervals(policy: LatenessPolicy) -> list[tuple[str, int | None, int | None]]:
+    """Clock intervals (gap after pickup, microseconds, [lo, hi)) in which a pending order has each status."""
+    c, m, g, r = policy.critical_after, policy.medium_after, policy.grace, policy.risk
+    a = _first_gap_above
+    out = [("critical", a(c), None)]
+    if m < c:
+        out.append(("medium", a(m), a(c)))
+    top_minor = min(m, c)
+    if g < top_minor:
+        out.append(("minor", a(g), a(top_minor)))
+    out.append(("at_risk", a(-r - 1), a(0)))
+    out.append(("on_time", None, a(-r - 1)))
+    top_on_time = min(g, m, c)
+    if top_on_time > 0:
+        out.append(("on_time", a(0), a(top_on_time)))
+    return out
+
+
+def status_events(active_orders: DataFrame, policy: LatenessPolicy) -> DataFrame:
+    """(late_status, t, delta) change events: +1 when an order enters a status, -1 when it leaves.
+
+    Handed-over orders keep one status for every clock value; pending orders move through the
+    intervals of ``status_intervals``.  Events are aggregated per (status, time), so their number
+    is bounded by distinct pickup times, not by orders.
+    """
+    o = active_orders.where(F.col("pickup_ts").isNotNull() & ~F.col("is_cancelled"))
+    floor = F.lit(_FLOOR).cast("timestamp_ntz")
+    handed = o.where(F.col("handoff_ts").isNotNull())
+    d = F.bround(minutes_between(F.col("pickup_ts"), F.col("handoff_ts")), 0)
+    fixed = (F.when(d > policy.critical_after, "critical").when(d > policy.medium_after, "medium")
+             .when(d > policy.grace, "minor").otherwise("on_time"))
+    handed_events = handed.select(fixed.alias("late_status"), floor.alias("t"), F.lit(1).alias("delta"))
+    pending = o.where(F.col("handoff_ts").isNull())
+    marks = []
+    for status, lo, hi in status_intervals(policy):
+        start = floor if lo is None else F.timestamp_add("MICROSECOND", F.lit(lo), F.col("pickup_ts"))
+        marks.append(F.struct(F.lit(status).alias("late_status"), start.alias("t"), F.lit(1).alias("delta")))
+        if hi is not None:
+            end = F.timestamp_add("MICROSECOND", F.lit(hi), F.col("pickup_ts"))
+            marks.append(F.struct(F.lit(status).alias("late_status"), end.alias("t"), F.lit(-1).alias("delta")))
+    pending_events = pending.select(F.inline(F.array(*marks)))
+    return (handed_events.unionByName(pending_events)
+            .groupBy("late_status", "t").agg(F.sum("delta").alias("delta")))
+
+
+def status_counts_at(ticks: DataFrame, events: DataFrame) -> DataFrame:
+    """Orders per lateness status at each tick: the prefix sum of the change events up to ``as_of``.
+
+    A distributed prefix sum: running totals within each (status, minute) bucket, plus the
+    totals of all earlier minutes of that status.  Buckets are bounded by the calendar span.
+    """
+    statuses = F.array(*[F.lit(s) for s in ("critical", "medium", "minor", "at_risk", "on_time")])
+    tick_rows = ticks.select("tick_id", F.col("as_of").cast("timestamp_ntz").alias("t"),
+                             F.explode(statuses).alias("late_status"), F.lit(0).cast("bigint").alias("delta"))
+    ev = events.select(F.lit(None).cast("bigint").alias("tick_id"), "t", "late_status",
+                       F.col("delta").cast("bigint").alias("delta"))
+    rows = ev.unionByName(tick_rows).withColumn("bucket", F.date_trunc("minute", "t"))
+    per_bucket = rows.groupBy("late_status", "bucket").agg(F.sum("delta").alias("bucket_delta"))
+    w_buckets = Window.partitionBy("late_status").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("late_status", "bucket",
+                                F.coalesce(F.sum("bucket_delta").over(w_buckets), F.lit(0)).alias("offset"))
+    w_in = (Window.partitionBy("late_status", "bucket").orderBy("t", F.col("tick_id").isNotNull())
+            .rowsBetween(Window.unboundedPreceding, 0))
+    running = rows.withColumn("running", F.sum("delta").over(w_in)).where(F.col("tick_id").isNotNull())
+    counts = running.join(offsets, ["late_status", "bucket"]).select(
+        "tick_id", F.col("t").alias("as_of"), "late_status",
+        (F.col("offset") + F.col("running")).cast("bigint").alias("orders"))
+    return counts.where(F.col("orders") > 0)

@@ -183,3 +183,72 @@ def branch_orders_by_hour(active_items: DataFrame) -> DataFrame:
     return (firsts.select(F.col("_f.branch").alias("branch"), F.col("_f.pickup_hour").alias("pickup_hour"))
             .groupBy("branch", "pickup_hour").agg(F.count(F.lit(1)).alias("orders"))
             .orderBy("branch", F.asc_nulls_last("pickup_hour")))
+
+
+def branch_day_sales(active_items: DataFrame) -> DataFrame:
+    """Branch sales for every pickup date, as if the report ran once per day.
+
+    A day's selection holds its dated lines plus every undated line (undated lines
+    pass any date filter), so an order with undated lines appears on every day.
+    Rather than copying undated lines into each day, the job rolls up each order's
+    undated part once (``U``) and each (day, order) dated part once (``D``), then
+    per day adds: the undated-only contribution of every order in ``U`` (the same
+    for all days), plus, for orders dated that day, the merged order minus its
+    undated-only contribution.  All measures (orders, max total, add-on flag) merge
+    exactly, so the result equals the per-day rollup; the day-by-branch grid comes
+    from a pivot over the (calendar-bounded) dates.
+    """
+    k = F.struct(F.col("pickup_ts"), F.col("line_seq"))
+    dated = active_items.where(F.col("pickup_date").isNotNull())
+    undated = active_items.where(F.col("pickup_date").isNull())
+    d = dated.groupBy("pickup_date", "order_key").agg(
+        F.min_by("branch", k).alias("d_branch"), F.max("order_total").alias("d_total"),
+        F.bool_or("is_addon").alias("d_addons"))
+    u = undated.groupBy("order_key").agg(
+        F.min_by("branch", F.col("line_seq")).alias("u_branch"), F.max("order_total").alias("u_total"),
+        F.bool_or("is_addon").alias("u_addons"))
+    merged = d.join(u, "order_key", "left")
+    total = F.greatest(F.col("d_total"), F.coalesce(F.col("u_total"), F.col("d_total")))
+    addons = F.col("d_addons") | F.coalesce(F.col("u_addons"), F.lit(False))
+    plus = merged.select("pickup_date", F.col("d_branch").alias("branch"), F.lit(1).alias("n"),
+                         total.alias("s"), addons.cast("int").alias("a"))
+    minus = merged.where(F.col("u_branch").isNotNull()).select(
+        "pickup_date", F.col("u_branch").alias("branch"), F.lit(-1).alias("n"),
+        (-F.col("u_total")).alias("s"), (-F.col("u_addons").cast("int")).alias("a"))
+    base = u.groupBy(F.col("u_branch").alias("branch")).agg(
+        F.count(F.lit(1)).alias("base_n"), F.sum("u_total").alias("base_s"),
+        F.count_if("u_addons").alias("base_a"))
+    deltas = plus.unionByName(minus)
+    rows = deltas.unionByName(base.select(F.lit(None).cast("date").alias("pickup_date"), "branch",
+                                          F.lit(0).alias("n"), F.lit(0).cast(DECIMAL).alias("s"), F.lit(0).alias("a")))
+    wide = rows.groupBy("branch").pivot("pickup_date").agg(
+        F.struct(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("a").alias("a")))
+    date_cols = [c for c in wide.columns if c not in ("branch", "null")]
+    if not date_cols:
+        return deltas.select("pickup_date", "branch").limit(0).select(
+            "pickup_date", "branch", F.lit(0).cast("bigint").alias("orders"), F.lit(0).cast(DECIMAL).alias("sales"),
+            F.lit(0.0).alias("avg_order"), F.lit(0).cast("bigint").alias("orders_with_addons"),
+            F.lit(0.0).alias("addon_rate"))
+    long = wide.unpivot(["branch"], [F.col(f"`{c}`") for c in date_cols], "day", "m")
+    joined = long.join(base, "branch", "left")
+    orders_ = (F.coalesce(F.col("m.n"), F.lit(0)) + F.coalesce(F.col("base_n"), F.lit(0))).cast("bigint")
+    sales_ = F.coalesce(F.col("m.s"), F.lit(0)) + F.coalesce(F.col("base_s"), F.lit(0))
+    addons_ = (F.coalesce(F.col("m.a"), F.lit(0)) + F.coalesce(F.col("base_a"), F.lit(0))).cast("bigint")
+    out = joined.select(F.col("day").cast("date").alias("pickup_date"), "branch", orders_.alias("orders"),
+                        sales_.alias("_s"), addons_.alias("orders_with_addons")).where(F.col("orders") > 0)
+    return out.select("pickup_date", "branch", "orders", dec("_s").alias("sales"),
+                      ratio("_s", "orders").alias("avg_order"), "orders_with_addons",
+                      pct("orders_with_addons", "orders").alias("addon_rate")).orderBy("pickup_date", "branch")
+
+
+def approx_orders_by_branch_day(active_items: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct orders per branch and pickup date from mergeable HLL sketches.
+
+    Sketches combine map-side, so the shuffle carries one small sketch per group and
+    partition instead of every (group, order) pair.  With 2^16 buckets the relative
+    standard error is about 0.4%, and small groups are held exactly in the sketch's
+    list and set modes.
+    """
+    return active_items.groupBy("branch", "pickup_date").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_key", lg_config_k)).alias("orders_est")
+    ).orderBy("branch", F.asc_nulls_last("pickup_date"))

@@ -34,26 +34,37 @@ def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "order_lines")
 
 
-def items(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+_STORED: dict = {}
+
+
+def cleansed(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The lazy cleansing plan over ``order_lines`` (no storage)."""
     return cleanse.prepare_items(order_lines(spark, folder), rules)
 
 
+def items(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Cleansed lines, computed once per session and folder and stored as a parquet table
+    in the shared checkpoint folder; every report scans that table.
+
+    Storing cuts the lineage (a lost executor re-reads the table, not the exports), lets
+    report scans prune columns and push filters into parquet, and keeps filters on
+    derived columns from being inlined into the cleansing projections.
+    """
+    key = (id(spark), folder, id(rules))
+    path = _STORED.get(key)
+    if path is None:
+        path = scratch_path(spark, f"items-{sinks.new_run_id()}")
+        cleansed(spark, folder, rules).write.parquet(path)
+        _STORED[key] = path
+    return spark.read.parquet(path)
+
+
 def active(spark: SparkSession, folder: str, spec: FilterSpec = FilterSpec(),
            rules: Rules = DEFAULT_RULES) -> ActiveSets:
     """Filtered lines and their orders (default: every line except cancelled ones)."""
     return orders.active_sets(filters.filter_items(items(spark, folder, rules), spec))
 
 
-def stored_items(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Cleansed lines written once to the shared checkpoint folder.
-
-    Filters on derived columns (dates, brands, search text) must run on stored
-    items: pushed through the cleansing projections they would repeat the
-    parsing expressions inside the filter.
-    """
-    return items(spark, folder, rules).checkpoint()
-
-
 def _step(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     return items(spark, folder).select("line_seq", *cols)
 
@@ -139,7 +150,7 @@ def localize_timestamps(spark, folder):
 
 
 def prepare_items(spark, folder):
-    return items(spark, folder)
+    return cleansed(spark, folder)
 
 
 def rollup_orders(spark, folder):
@@ -156,12 +167,12 @@ def load_audit(spark, folder):
 
 def filter_items(spark, folder, brands=("MIZZLE",), date_from=_dt.date(2026, 3, 1), date_to=_dt.date(2026, 3, 31)):
     spec = FilterSpec(brands=tuple(brands), date_from=date_from, date_to=date_to)
-    return filters.filter_items(stored_items(spark, folder), spec).select(
+    return filters.filter_items(items(spark, folder), spec).select(
         "line_seq", "order_key", "brand", "branch", "pickup_date", "is_cancelled")
 
 
 def search_items(spark, folder, text="photo"):
-    live = stored_items(spark, folder).where(~F.col("is_cancelled"))
+    live = items(spark, folder).where(~F.col("is_cancelled"))
     return filters.search_items(live, text).select("line_seq", "order_key", "note")
 
 
@@ -515,8 +526,8 @@ def db_sales_by_branch(spark, folder, company_id=11):
 # ---- whole-pack jobs -----------------------------------------------------------------
 
 def _kept_sets(spark, folder, spec: FilterSpec = FilterSpec()) -> ActiveSets:
-    """Cleanse once and keep the result: items and orders are checkpointed to the shared folder."""
-    kept = stored_items(spark, folder)
+    """Cleanse once and keep the result: items are stored and orders checkpointed to the shared folder."""
+    kept = items(spark, folder)
     lines = filters.filter_items(kept, spec)
     return ActiveSets(lines, orders.rollup_orders(lines).checkpoint())
 
@@ -546,3 +557,52 @@ def branch_pack_export(spark, folder, out=None, policy=None):
 def late_order_pack(spark, folder, out=None, policy=None):
     reports = pack.lateness_pack(_kept_sets(spark, folder), policy or standard_policy())
     return sinks.write_report_pack(spark, reports, out or scratch_path(spark, "late_pack"))
+
+
+# ---- per-day and approximate ------------------------------------------------------------
+
+def branch_day_sales(spark, folder):
+    return sales.branch_day_sales(active(spark, folder).items)
+
+
+def approx_orders_by_branch_day(spark, folder):
+    return sales.approx_orders_by_branch_day(active(spark, folder).items)
+
+
+# ---- streaming --------------------------------------------------------------------------
+
+def stream_items(spark, folder, out=None):
+    """Cleanse the change feed as a stream into an items table; returns that table."""
+    from ovenlytics.streaming import feed
+    run = out or scratch_path(spark, f"stream_items-{sinks.new_run_id()}")
+    changes = feed.read_feed(spark, f"{folder.rstrip('/')}/line_versions.parquet")
+    feed.stream_items(changes, f"{run}/items", f"{run}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/items")
+
+
+def merge_line_changes(spark, folder):
+    from ovenlytics.streaming import feed
+    changes = read_table(spark, folder, "line_versions", spread=False)
+    return feed.merge_line_changes(order_lines(spark, folder), changes).select(
+        "line_seq", "version", "order_no", "order_id", "customer", "store_text", "status", "order_total",
+        "date_raw", "time_raw", "handoff_raw", "product", "filling", "note", "qty", "item_total")
+
+
+def refresh_reports(spark, folder, out=None):
+    """Branch sales kept current from the change feed; returns the newest report."""
+    from ovenlytics.streaming import feed
+    run = out or scratch_path(spark, f"refresh-{sinks.new_run_id()}")
+    changes = feed.read_feed(spark, f"{folder.rstrip('/')}/line_versions.parquet")
+    feed.refresh_reports(spark, order_lines(spark, folder), changes, run, f"{run}/_checkpoint").awaitTermination()
+    return feed.latest_report(spark, run)
+
+
+def monitor_lateness(spark, folder, out=None, policy=None):
+    """Orders per lateness status at every clock tick; returns all tick results."""
+    from ovenlytics.streaming import feed
+    run = out or scratch_path(spark, f"monitor-{sinks.new_run_id()}")
+    ticks = feed.read_feed(spark, f"{folder.rstrip('/')}/clock_ticks.parquet", feed.TICK_SCHEMA)
+    query = feed.monitor_lateness(spark, active(spark, folder).orders, ticks, policy or standard_policy(),
+                                  f"{run}/counts", f"{run}/_checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/counts").drop("batch")
