@@ -575,7 +575,7 @@ def stream_items(spark, folder, out=None):
     """Cleanse the change feed as a stream into an items table; returns that table."""
     from ovenlytics.streaming import feed
     run = out or scratch_path(spark, f"stream_items-{sinks.new_run_id()}")
-    changes = feed.read_feed(spark, f"{folder.rstrip('/')}/line_versions.parquet")
+    changes = feed.read_feed(spark, f"{folder.rstrip('/')}/line_versions*.parquet")
     feed.stream_items(changes, f"{run}/items", f"{run}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/items")
 
@@ -592,7 +592,7 @@ def refresh_reports(spark, folder, out=None):
     """Branch sales kept current from the change feed; returns the newest report."""
     from ovenlytics.streaming import feed
     run = out or scratch_path(spark, f"refresh-{sinks.new_run_id()}")
-    changes = feed.read_feed(spark, f"{folder.rstrip('/')}/line_versions.parquet")
+    changes = feed.read_feed(spark, f"{folder.rstrip('/')}/line_versions*.parquet")
     feed.refresh_reports(spark, order_lines(spark, folder), changes, run, f"{run}/_checkpoint").awaitTermination()
     return feed.latest_report(spark, run)
 
@@ -601,7 +601,7 @@ def monitor_lateness(spark, folder, out=None, policy=None):
     """Orders per lateness status at every clock tick; returns all tick results."""
     from ovenlytics.streaming import feed
     run = out or scratch_path(spark, f"monitor-{sinks.new_run_id()}")
-    ticks = feed.read_feed(spark, f"{folder.rstrip('/')}/clock_ticks.parquet", feed.TICK_SCHEMA)
+    ticks = feed.read_feed(spark, f"{folder.rstrip('/')}/clock_ticks*.parquet", feed.TICK_SCHEMA)
     query = feed.monitor_lateness(spark, active(spark, folder).orders, ticks, policy or standard_policy(),
                                   f"{run}/counts", f"{run}/_checkpoint")
     query.awaitTermination()
