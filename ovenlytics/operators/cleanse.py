@@ -119,7 +119,6 @@ def prepare_items(raw: DataFrame, rules: Rules = DEFAULT_RULES, keep=()) -> Data
         T.first_keyword_rule(c("_store_low"), rules.branch_keywords,
                              rules.default_branch if rules.default_branch else "").alias("_branch_text"),
         T.first_phone(c("_contact")).alias("phone"),
-        S.has_time(c("d")).alias("_d_has_time"),
         S.has_date(c("t")).alias("_t_has_date"),
         S.has_date(c("h")).alias("_h_has_date"),
         T.is_null_like(c("h"), config.NULL_LIKE_HANDOFF).alias("_h_null"),
@@ -152,7 +151,7 @@ def prepare_items(raw: DataFrame, rules: Rules = DEFAULT_RULES, keep=()) -> Data
         F.when(case1, F.coalesce(S.iso_date(c("dp")), S.iso_date(c("tp"))))
         .when(case2, S.iso_date(c("dp"))).otherwise(c("d")).alias("date_text"),
         F.when(case1, S.fmt_12h(c("tp")))
-        .when(case2 & c("_d_has_time"), S.fmt_12h(c("dp")))
+        .when(case2 & c("dp_clock"), S.fmt_12h(c("dp")))
         .otherwise(default_time).alias("time_text"),
         F.when(case1, F.coalesce(c("dp"), c("tp")).cast("date"))
         .when(case2, c("dp").cast("date")).alias("_sched_day"),

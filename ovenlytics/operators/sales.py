@@ -196,7 +196,7 @@ def branch_day_sales(active_items: DataFrame) -> DataFrame:
     for all days), plus, for orders dated that day, the merged order minus its
     undated-only contribution.  All measures (orders, max total, add-on flag) merge
     exactly, so the result equals the per-day rollup; the day-by-branch grid comes
-    from a pivot over the (calendar-bounded) dates.
+    from a pivot over the branch labels (bounded by the brand and branch lists).
     """
     k = F.struct(F.col("pickup_ts"), F.col("line_seq"))
     dated = active_items.where(F.col("pickup_date").isNotNull())
@@ -221,15 +221,17 @@ def branch_day_sales(active_items: DataFrame) -> DataFrame:
     deltas = plus.unionByName(minus)
     rows = deltas.unionByName(base.select(F.lit(None).cast("date").alias("pickup_date"), "branch",
                                           F.lit(0).alias("n"), F.lit(0).cast(DECIMAL).alias("s"), F.lit(0).alias("a")))
-    wide = rows.groupBy("branch").pivot("pickup_date").agg(
+    wide = rows.groupBy("pickup_date").pivot("branch").agg(
         F.struct(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("a").alias("a")))
-    date_cols = [c for c in wide.columns if c not in ("branch", "null")]
-    if not date_cols:
+    branch_cols = [c for c in wide.columns if c != "pickup_date"]
+    if not branch_cols:
         return deltas.select("pickup_date", "branch").limit(0).select(
             "pickup_date", "branch", F.lit(0).cast("bigint").alias("orders"), F.lit(0).cast(DECIMAL).alias("sales"),
             F.lit(0.0).alias("avg_order"), F.lit(0).cast("bigint").alias("orders_with_addons"),
             F.lit(0.0).alias("addon_rate"))
-    long = wide.unpivot(["branch"], [F.col(f"`{c}`") for c in date_cols], "day", "m")
+    long = wide.where(F.col("pickup_date").isNotNull()).unpivot(
+        ["pickup_date"], [F.col(f"`{c}`") for c in branch_cols], "branch", "m").withColumnRenamed(
+        "pickup_date", "day")
     joined = long.join(base, "branch", "left")
     orders_ = (F.coalesce(F.col("m.n"), F.lit(0)) + F.coalesce(F.col("base_n"), F.lit(0))).cast("bigint")
     sales_ = F.coalesce(F.col("m.s"), F.lit(0)) + F.coalesce(F.col("base_s"), F.lit(0))
