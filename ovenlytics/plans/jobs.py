@@ -606,3 +606,9 @@ def monitor_lateness(spark, folder, out=None, policy=None):
                                   f"{run}/counts", f"{run}/_checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{run}/counts").drop("batch")
+
+
+def rejected_follow_up_edits(spark, folder):
+    """Staff edits that were not applied, with the reason."""
+    actions = operations.action_center(active(spark, folder).items)
+    return operations.rejected_follow_up_edits(actions, read_table(spark, folder, "follow_up_edits", spread=False))

@@ -1,4 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, for tests."""
+"""Reference SQL (DuckDB dialect) stating what some queries return, for tests.
+
+Each statement runs over the tables registered as views under their own names.
+"""
 
 LOAD_AUDIT = """
 SELECT count(*)::BIGINT AS rows_loaded,
@@ -15,7 +18,48 @@ ORDER BY delivery_date DESC NULLS LAST, created_at DESC NULLS LAST, id DESC
 LIMIT 50000
 """
 
+# Arabic-Indic and Persian digits to ASCII, then outer white space removed.
+_DIGITS = "translate(coalesce({c}, ''), '٠١٢٣٤٥٦٧٨٩۰۱۲۳۴۵۶۷۸۹', '01234567890123456789')"
+NORMALIZE_DIGITS = "SELECT line_seq, " + ", ".join(
+    f"regexp_replace({_DIGITS.format(c=c)}, '^\\s+|\\s+$', '', 'g') AS {c}"
+    for c in ("qty", "order_total", "item_total", "date_raw", "time_raw")) + " FROM order_lines"
+
+SHEET_INGEST = """
+SELECT line_seq,
+       coalesce(order_no, '') AS order_no, coalesce(order_id, '') AS order_id,
+       coalesce(customer_name, '') AS customer, coalesce(chef_name, '') AS store_text,
+       coalesce(order_status, '') AS status, coalesce(order_price, '') AS order_total,
+       coalesce(delivery_date, '') AS date_raw, coalesce(pickup_time, '') AS time_raw,
+       coalesce(courier_delivery_time, '') AS handoff_raw, coalesce(item_id, '') AS item_id,
+       coalesce(dish_id, '') AS dish_id, coalesce(product, '') AS product, coalesce(variety, '') AS filling,
+       '' AS filling_price, coalesce(note, '') AS note, '' AS unit_price, coalesce(discount, '') AS discount,
+       coalesce(quantity, '') AS qty, coalesce(item_total, '') AS item_total,
+       coalesce(brand_code, '') AS brand_code, coalesce(branch_code, '') AS branch_code,
+       coalesce(source_branch_name, '') AS source_branch
+FROM sheet_lines
+"""
+
+MERGE_LINE_CHANGES = """
+WITH all_rows AS (
+    SELECT line_seq, 0::BIGINT AS version, false AS deleted, order_no, order_id, customer, store_text, status,
+           order_total, date_raw, time_raw, handoff_raw, product, filling, note, qty, item_total
+    FROM order_lines
+    UNION ALL
+    SELECT line_seq, version, deleted, order_no, order_id, customer, store_text, status,
+           order_total, date_raw, time_raw, handoff_raw, product, filling, note, qty, item_total
+    FROM line_versions
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY line_seq ORDER BY version DESC, deleted DESC) AS rn FROM all_rows
+)
+SELECT line_seq, version, order_no, order_id, customer, store_text, status, order_total, date_raw, time_raw,
+       handoff_raw, product, filling, note, qty, item_total
+FROM ranked WHERE rn = 1 AND NOT deleted
+"""
+
 ORACLES = {
     "load_audit": LOAD_AUDIT,
     "scan_order_table": SCAN_ORDER_TABLE,
+    "normalize_digits": NORMALIZE_DIGITS,
+    "sheet_ingest": SHEET_INGEST,
+    "merge_line_changes": MERGE_LINE_CHANGES,
 }
