@@ -141,6 +141,49 @@ def with_stamp(df: DataFrame, src: str, out: str, tz: str) -> DataFrame:
     return staged.withColumn(out, F.when(F.col(g).isNotNull() & ok, local)).drop(g, day, clk, off)
 
 
+# Groups: 1-11 as STAMP, 12-15 a bare clock (with optional seconds).
+CELL = rf"{STAMP}|{_CLOCK}"
+CELL_GROUPS = STAMP_GROUPS + CLOCK_GROUPS
+
+
+def with_cell(df: DataFrame, src: str, out: str, tz: str) -> DataFrame:
+    """Parse a schedule cell once: a whole-cell date-time or a bare time.
+
+    Adds ``out`` (the date-time on the ``tz`` wall clock, or null), ``<out>_clock`` (the
+    date-time had a time of day), ``<out>_clk`` (a bare time as struct(h, mi, s), or null)
+    and ``<out>_secs`` (the bare time was written with seconds).
+    """
+    g, day, clk, off = f"_{out}_g", f"_{out}_day", f"_{out}_sclk", f"_{out}_off"
+    staged = df.withColumn(g, match_groups(F.col(src), CELL, CELL_GROUPS))
+    p = [F.get(F.col(g), i) for i in range(CELL_GROUPS)]
+    is_stamp = (p[0] != "") | (p[3] != "")
+    year_first = p[0] != ""
+    y2 = p[5].try_cast("int")
+    y = F.when(F.length(p[5]) == 2, y2 + 2000).otherwise(y2)
+    a, b = p[3].try_cast("int"), p[4].try_cast("int")
+    day_expr = F.when(year_first, _day(p[0].try_cast("int"), p[1].try_cast("int"), p[2].try_cast("int"))) \
+        .otherwise(F.coalesce(_day(y, b, a), _day(y, a, b)))
+    staged = staged.select(
+        "*",
+        F.when(is_stamp, day_expr).alias(day),
+        F.when(is_stamp & (p[6] != ""), _clock_struct(p[6], p[7], p[8], p[9])).alias(clk),
+        (is_stamp & (p[6] != "")).alias(f"{out}_clock"),
+        F.when(is_stamp, p[10]).alias(off),
+        F.when(F.col(g).isNotNull() & ~is_stamp, _clock_struct(p[11], p[12], p[13], p[14])).alias(f"{out}_clk"),
+        (F.col(g).isNotNull() & ~is_stamp & (p[13] != "")).alias(f"{out}_secs"),
+    )
+    naive = at_clock(F.col(day), F.col(clk))
+    ok = F.col(day).isNotNull() & (~F.col(f"{out}_clock") | F.col(clk).isNotNull())
+    utc = F.timestamp_add("MINUTE", -offset_minutes(F.col(off)), naive)
+    local = F.when(F.col(off) == "", naive).otherwise(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc))
+    return staged.withColumn(out, F.when(ok, local)).drop(g, day, clk, off)
+
+
+def clock_of(ts: Column) -> Column:
+    """struct(h, mi, s) of a timestamp's time of day, seconds dropped."""
+    return F.when(ts.isNotNull(), F.struct(F.hour(ts).alias("h"), F.minute(ts).alias("mi"), F.lit(0).alias("s")))
+
+
 def fmt_12h(ts: Column) -> Column:
     """``h:mm AM`` text of a timestamp."""
     return F.date_format(ts, "h:mm a")

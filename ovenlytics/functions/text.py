@@ -6,16 +6,18 @@ functions, so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ovenlytics import config
 
-# Unicode-aware white space, as Python's str.strip() and \s understand it.
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
-_SPACE_RUN = r"(?U)\s+"
+# White space as Python's str.isspace() defines it: tab to carriage return, the four
+# information separators, space, next line, no-break space, the Ogham space mark, the
+# en quad to hair space range, the line and paragraph separators, the narrow no-break,
+# medium mathematical and ideographic spaces.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
+_SPACE_RUN = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE) + "]+"
 
 
 def col_of(c) -> Column:
@@ -27,8 +29,8 @@ def blank_if_null(c) -> Column:
 
 
 def strip(c) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col_of(c), _OUTER_SPACE, "")
+    """Remove leading and trailing white space (a character-set trim, no regular expression)."""
+    return F.trim(col_of(c), F.lit(WHITESPACE))
 
 
 def collapse_spaces(c) -> Column:
@@ -45,18 +47,18 @@ def is_null_like(c, values=config.NULL_LIKE_TEXT) -> Column:
     return F.lower(col_of(c)).isin(list(values))
 
 
-def _alternation(words) -> str:
-    return "|".join(re.escape(w) for w in words)
-
-
 def contains_any(low: Column, words) -> Column:
-    """True when the (already lower-cased) text contains any of ``words`` literally."""
+    """True when the (already lower-cased) text contains any of ``words`` literally.
+
+    Plain substring tests (byte search), cheaper than a regular-expression alternation.
+    """
     words = [w.lower() for w in words]
     if not words:
         return F.lit(False)
-    if len(words) == 1:
-        return low.contains(words[0])
-    return low.rlike(_alternation(words))
+    cond = low.contains(words[0])
+    for w in words[1:]:
+        cond = cond | low.contains(w)
+    return cond
 
 
 def first_keyword_rule(low: Column, rules, otherwise) -> Column:
@@ -109,7 +111,7 @@ def quantity_of(text: Column) -> Column:
 def compact_for_phone(c) -> Column:
     """ASCII digits with white space, hyphens and brackets removed."""
     return F.regexp_replace(F.translate(blank_if_null(c), config.EASTERN_DIGITS, config.ASCII_DIGITS),
-                            r"(?U)[\s\-()]+", "")
+                            "[" + _SPACE_RUN[1:-2] + "\\-()]+", "")
 
 
 def first_phone(compact: Column) -> Column:

@@ -119,17 +119,13 @@ def prepare_items(raw: DataFrame, rules: Rules = DEFAULT_RULES, keep=()) -> Data
         T.first_keyword_rule(c("_store_low"), rules.branch_keywords,
                              rules.default_branch if rules.default_branch else "").alias("_branch_text"),
         T.first_phone(c("_contact")).alias("phone"),
-        S.has_date(c("t")).alias("_t_has_date"),
-        S.has_date(c("h")).alias("_h_has_date"),
         T.is_null_like(c("h"), config.NULL_LIKE_HANDOFF).alias("_h_null"),
     )
 
     # Stage 3: schedule cells parsed; tags from the normalised names.
     s3 = S.with_stamp(s2, "d", "dp", tz)
-    s3 = S.with_stamp(s3, "t", "tp", tz)
-    s3 = S.with_stamp(s3, "h", "hp", tz)
-    s3 = S.with_clock(s3, "t", "t_clk", short=True)
-    s3 = S.with_clock(s3, "h", "h_clk")
+    s3 = S.with_cell(s3, "t", "tp", tz)
+    s3 = S.with_cell(s3, "h", "hp", tz)
     brand_alias = T.map_lookup(c("_brand_clean"), rules.brand_aliases, c("_brand_clean"))
     s3 = s3.select(
         "*",
@@ -144,7 +140,9 @@ def prepare_items(raw: DataFrame, rules: Rules = DEFAULT_RULES, keep=()) -> Data
     # Stage 4: repaired date and time text (merged or swapped cells split apart), branch names.
     case1 = c("tp").isNotNull()
     case2 = ~case1 & c("dp").isNotNull()
-    default_time = F.coalesce(F.when(~c("_t_has_date"), S.fmt_clock_12h(c("t_clk"))), c("t"))
+    # A bare time written without seconds is normalised to h:mm AM; other text is kept.
+    short_clock = F.when(~c("tp_secs"), c("tp_clk"))
+    default_time = F.coalesce(S.fmt_clock_12h(short_clock), c("t"))
     name_code = F.when(c("_branch_cell").isin(list(rules.branch_names)), c("_branch_cell")).otherwise(c("_branch_text"))
     s4 = s3.select(
         "*",
@@ -156,21 +154,22 @@ def prepare_items(raw: DataFrame, rules: Rules = DEFAULT_RULES, keep=()) -> Data
         F.when(case1, F.coalesce(c("dp"), c("tp")).cast("date"))
         .when(case2, c("dp").cast("date")).alias("_sched_day"),
         name_code.alias("_name_code"),
+        F.when(case1, S.clock_of(c("tp"))).when(case2 & c("dp_clock"), S.clock_of(c("dp")))
+        .otherwise(c("tp_clk")).alias("_tt_clk"),
         _reasons(c("_follow_low"), T.compact_for_phone(c("_follow_low")).rlike(config.PHONE_PATTERNS[-1]),
                  c("_note_len") > rules.long_note_chars, rules).alias("reasons"),
     )
 
     # Stage 5: pickup timestamp (date plus time, else the date at midnight).
-    s5 = S.with_clock(s4, "time_text", "_tt_clk")
-    s5 = s5.withColumn("pickup_ts", F.when(c("_sched_day").isNotNull(), S.at_clock(c("_sched_day"), c("_tt_clk"))))
+    s5 = s4.withColumn("pickup_ts", F.when(c("_sched_day").isNotNull(), S.at_clock(c("_sched_day"), c("_tt_clk"))))
 
     # Stage 6: courier handoff; a bare time joins the pickup date and may roll to the next day.
-    bare = F.when(c("pickup_ts").isNotNull() & c("h_clk").isNotNull(),
-                  S.at_clock(c("pickup_ts").cast("date"), c("h_clk")))
+    bare = F.when(c("pickup_ts").isNotNull() & c("hp_clk").isNotNull(),
+                  S.at_clock(c("pickup_ts").cast("date"), c("hp_clk")))
     s6 = s5.withColumn("_bare", bare)
     rolled = F.when(S.minutes_between(c("pickup_ts"), c("_bare")) < -rules.handoff_rollover_minutes,
                     F.timestamp_add("DAY", F.lit(1), c("_bare"))).otherwise(c("_bare"))
-    handoff = F.when(c("_h_null"), F.lit(None)).when(c("_h_has_date"), c("hp")).otherwise(rolled)
+    handoff = F.when(c("_h_null"), F.lit(None)).when(c("hp").isNotNull(), c("hp")).otherwise(rolled)
     brand_code = c("brand_code_n")
     branch_name = T.map_lookup(c("_name_code"), rules.branch_names, F.lit(config.UNKNOWN_BRANCH))
     branch_code = F.when(c("_branch_cell") != "", c("_branch_cell")).otherwise(c("_name_code"))

@@ -141,7 +141,7 @@ def advanced_addons_opportunity_branch(active_orders: DataFrame) -> DataFrame:
 def bundle_hint(product, limit: int = 28, suffix: str = " + Candles/Gift Card"):
     """Product name cut to ``limit`` characters (27 plus an ellipsis) with the bundle suggestion."""
     name = F.when(F.length(product) > limit,
-                  F.concat(F.regexp_replace(F.substring(product, 1, limit - 1), r"(?U)\s+$", ""), F.lit("…"))
+                  F.concat(F.rtrim(F.substring(product, 1, limit - 1), F.lit(T.WHITESPACE)), F.lit("…"))
                   ).otherwise(product)
     return F.concat(name, F.lit(suffix))
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenlytics import config
+from ovenlytics.functions import text as T
 from ovenlytics.functions.measures import DECIMAL, dec, orders_n, pct, qty_sum, ratio, sales_sum
 from ovenlytics.operators import sales
 from ovenlytics.operators.filters import search_items, time_of_day
@@ -228,7 +229,7 @@ def branch_deep_dive(active_orders: DataFrame, main: DataFrame, top: int = 12) -
 
 
 def _normal_state(col: Column) -> Column:
-    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
+    return F.lower(T.strip(col))
 
 
 def apply_follow_up_edits(actions: DataFrame, edits: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ovenlytics.functions import text as T
 from ovenlytics.operators.topk import best_k_rows
 
 # First-line fields of an order; "" counts as a value.
@@ -98,7 +99,7 @@ _PART_SPLIT = "[،,\n]+"
 
 def _parts(col):
     """Split text on commas (Latin or Arabic) and newlines, trim parts, drop blank-like parts."""
-    parts = F.transform(F.split(col, _PART_SPLIT), lambda p: F.regexp_replace(p, r"(?U)^\s+|\s+$", ""))
+    parts = F.transform(F.split(col, _PART_SPLIT), lambda p: T.strip(p))
     return F.filter(parts, lambda p: ~F.lower(p).isin(list(_SKIP_PARTS)))
 
 
