@@ -18,6 +18,8 @@ DB_FIELDS = {
     "discount": "discount_amount", "qty": "quantity", "item_total": "product_total_amount",
     "brand_code": "brand_code", "branch_code": "branch_code", "source_branch": "source_branch_name",
 }
+# Full pickup and handoff datetimes (UTC text) that fill blank schedule cells.
+DB_TIME_FIELDS = ("pickup_datetime", "courier_handoff_datetime")
 AUDIT_FIELDS = ("id", "company_id", "brand_id", "branch_id", "late_minutes", "timing_status", "source",
                 "sheet_synced_at", "created_at")
 
@@ -47,8 +49,8 @@ def conform_db_export(db_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     tz = rules.time_zone
     base = db_rows.select(
         "*",
-        T.ascii_digits(_text("pickup_datetime")).alias("_pdt"),
-        T.ascii_digits(_text("courier_handoff_datetime")).alias("_hdt"),
+        T.ascii_digits(_text(DB_TIME_FIELDS[0])).alias("_pdt"),
+        T.ascii_digits(_text(DB_TIME_FIELDS[1])).alias("_hdt"),
     )
     base = S.with_stamp(base, "_pdt", "pickup_local", tz)
     base = S.with_stamp(base, "_hdt", "handoff_local", tz)

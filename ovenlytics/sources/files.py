@@ -7,7 +7,7 @@ import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenlytics.sources.database import conform_db_export
+from ovenlytics.sources.database import DB_FIELDS, DB_TIME_FIELDS, conform_db_export
 from ovenlytics.sources.sheet import conform_headers
 
 CANDIDATE_DELIMITERS = ",;|\t"
@@ -23,16 +23,19 @@ def sniff_delimiter(header_line: str) -> str:
         return ","
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str | None = None) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, sep: str | None = None, multiline: bool = True) -> DataFrame:
     """CSV, TSV or TXT export with a header; every column as text, missing cells "".
 
-    Only the header line is read on the driver to choose the delimiter; quoted cells may
-    hold the delimiter, quotes and line breaks.
+    Without ``sep`` only the first line of the export is read on the driver to choose the
+    delimiter.  With ``multiline`` quoted cells may hold delimiters, quotes and line breaks
+    (chef notes do); Spark then reads each file whole in one task, so large exports should
+    arrive as many part files.  Exports known to keep every record on one line can pass
+    ``multiline=False`` and are split inside files as well.
     """
     if sep is None:
         first = spark.read.text(path).limit(1).collect()
         sep = sniff_delimiter(first[0][0] if first else "")
-    df = (spark.read.option("header", True).option("sep", sep).option("multiLine", True)
+    df = (spark.read.option("header", True).option("sep", sep).option("multiLine", multiline)
           .option("quote", '"').option("escape", '"').option("inferSchema", False)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("encoding", "UTF-8").csv(path))
@@ -40,21 +43,32 @@ def read_delimited(spark: SparkSession, path: str, sep: str | None = None) -> Da
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write lines as text with a header, quoting so that quotes, delimiters and line breaks round-trip."""
-    (df.write.mode("overwrite").option("header", True).option("sep", sep).option("quote", '"')
+    """Write lines as text with a header, quoting so that quotes, delimiters and line breaks
+    round-trip.  The target must not exist yet: nothing is overwritten."""
+    (df.write.mode("errorifexists").option("header", True).option("sep", sep).option("quote", '"')
      .option("escape", '"').option("quoteAll", True).option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_json_records(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """JSON records with every primitive read as text."""
+    """JSON records (one per line unless ``multiline``) with every primitive read as text."""
     return spark.read.option("primitivesAsString", True).option("multiLine", multiline).json(path)
 
 
 def read_json_orders(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """JSON order records in the raw line shape: with an ``order_id`` field they are database
-    rows (conformed as such), otherwise sheet-shaped lines."""
+    """JSON order records in the raw line shape.
+
+    Records carrying an ``order_id`` field are database rows and go through the database
+    conformer (database fields they lack count as blank); any other records are read as
+    sheet-shaped lines and bound by their headers.  Only the inferred schema decides the
+    route, so no record reaches the driver.
+    """
     df = read_json_records(spark, path, multiline)
-    if "order_id" in df.columns and "order_number" in df.columns:
-        return conform_db_export(df.withColumn("id", F.col("id").cast("bigint")))
-    return conform_headers(df)
+    if "order_id" not in df.columns:
+        return conform_headers(df)
+    needed = ["id", *DB_FIELDS.values(), "delivery_date", "pickup_time", "courier_handoff_time", *DB_TIME_FIELDS]
+    missing = [c for c in dict.fromkeys(needed) if c not in df.columns]
+    filled = df.select("*", *[F.lit(None).cast("string").alias(c) for c in missing])
+    if "id" in missing:
+        filled = filled.withColumn("id", F.monotonically_increasing_id())
+    return conform_db_export(filled.withColumn("id", F.col("id").cast("bigint")))
