@@ -103,3 +103,27 @@ def read_report(spark: SparkSession, folder: str, name: str, fmt: str = "parquet
     if run is None:
         raise FileNotFoundError(f"no report run under {folder}")
     return _read(spark, f"{run}/{name}", fmt)
+
+
+def commit_batch(spark: SparkSession, df: DataFrame, folder: str, batch_id: int) -> bool:
+    """Write one micro-batch's output to ``<folder>/batch=<id>`` at most once.
+
+    The batch is written to a private staging folder (``_staging``, hidden from readers)
+    and then renamed into place.  A replayed batch whose folder is already in place is
+    skipped, so a restart after a lost executor or driver neither repeats nor overwrites
+    output.  Returns True when this call put the batch in place.
+    """
+    fs, final = _fs(spark, f"{folder.rstrip('/')}/batch={batch_id}")
+    if fs.exists(final):
+        return False
+    staging = f"{folder.rstrip('/')}/_staging/batch={batch_id}-{new_run_id()}"
+    df.write.mode("errorifexists").parquet(staging)
+    _, staged = _fs(spark, staging)
+    fs.mkdirs(final.getParent())
+    if fs.rename(staged, final):
+        return True
+    if fs.exists(final):
+        # Another attempt of the same batch won the rename; this attempt's copy is its own.
+        fs.delete(staged, True)
+        return False
+    raise IOError(f"could not move batch {batch_id} into {folder}")

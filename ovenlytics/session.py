@@ -35,9 +35,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only where none is set."""
+    """Return the session's checkpoint folder.
+
+    On a cluster the folder must be named in ``spark.checkpoint.dir`` (a shared file
+    system every executor reaches); only a local-mode session without one gets a
+    private folder of its own.
+    """
     current = checkpoint_dir(spark)
     if current is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder the cluster can reach")
         current = tempfile.mkdtemp(prefix="ovenlytics-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
