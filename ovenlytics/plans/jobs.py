@@ -71,6 +71,23 @@ def _step(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 
 # ---- cleansing steps ------------------------------------------------------
 
+# Reference SQL (DuckDB): Arabic-Indic and Persian digits to ASCII, outer white space trimmed.
+NORMALIZE_DIGITS_SQL = """
+SELECT line_seq,
+       regexp_replace(translate(coalesce(qty, ''), '٠١٢٣٤٥٦٧٨٩۰۱۲۳۴۵۶۷۸۹', '01234567890123456789'),
+                      '^\\s+|\\s+$', '', 'g') AS qty,
+       regexp_replace(translate(coalesce(order_total, ''), '٠١٢٣٤٥٦٧٨٩۰۱۲۳۴۵۶۷۸۹', '01234567890123456789'),
+                      '^\\s+|\\s+$', '', 'g') AS order_total,
+       regexp_replace(translate(coalesce(item_total, ''), '٠١٢٣٤٥٦٧٨٩۰۱۲۳۴۵۶۷۸۹', '01234567890123456789'),
+                      '^\\s+|\\s+$', '', 'g') AS item_total,
+       regexp_replace(translate(coalesce(date_raw, ''), '٠١٢٣٤٥٦٧٨٩۰۱۲۳۴۵۶۷۸۹', '01234567890123456789'),
+                      '^\\s+|\\s+$', '', 'g') AS date_raw,
+       regexp_replace(translate(coalesce(time_raw, ''), '٠١٢٣٤٥٦٧٨٩۰۱۲۳۴۵۶۷۸۹', '01234567890123456789'),
+                      '^\\s+|\\s+$', '', 'g') AS time_raw
+FROM order_lines
+"""
+
+
 def normalize_digits(spark, folder):
     return cleanse.normalize_digits(order_lines(spark, folder))
 
@@ -159,6 +176,15 @@ def rollup_orders(spark, folder):
         "line_count", "main_count", "addon_count", "has_addons", "needs_action", "is_cancelled")
 
 
+# Reference SQL (DuckDB): rows loaded and rows whose pickup time is blank after trimming.
+LOAD_AUDIT_SQL = """
+SELECT count(*)::BIGINT AS rows_loaded,
+       count(*) FILTER (WHERE regexp_replace(coalesce(time_raw, ''), '^\\s+|\\s+$', '', 'g') = '')::BIGINT
+         AS blank_time_rows
+FROM order_lines
+"""
+
+
 def load_audit(spark, folder):
     return quality.load_audit(order_lines(spark, folder))
 
@@ -499,6 +525,23 @@ def apply_follow_up_edits(spark, folder):
 
 # ---- sources ----------------------------------------------------------------------
 
+# Reference SQL (DuckDB): sheet columns bound to the line roles, missing cells blank.
+SHEET_INGEST_SQL = """
+SELECT line_seq,
+       coalesce(order_no, '') AS order_no, coalesce(order_id, '') AS order_id,
+       coalesce(customer_name, '') AS customer, coalesce(chef_name, '') AS store_text,
+       coalesce(order_status, '') AS status, coalesce(order_price, '') AS order_total,
+       coalesce(delivery_date, '') AS date_raw, coalesce(pickup_time, '') AS time_raw,
+       coalesce(courier_delivery_time, '') AS handoff_raw, coalesce(item_id, '') AS item_id,
+       coalesce(dish_id, '') AS dish_id, coalesce(product, '') AS product, coalesce(variety, '') AS filling,
+       '' AS filling_price, coalesce(note, '') AS note, '' AS unit_price, coalesce(discount, '') AS discount,
+       coalesce(quantity, '') AS qty, coalesce(item_total, '') AS item_total,
+       coalesce(brand_code, '') AS brand_code, coalesce(branch_code, '') AS branch_code,
+       coalesce(source_branch_name, '') AS source_branch
+FROM sheet_lines
+"""
+
+
 def sheet_ingest(spark, folder):
     return sheet.conform_headers(read_table(spark, folder, "sheet_lines"))
 
@@ -508,6 +551,16 @@ def sheet_sales_by_branch(spark, folder):
     return sales.sales_by_branch(orders.active_sets(filters.filter_items(cleanse.prepare_items(raw))).orders)
 
 
+# Reference SQL (DuckDB): the newest 50,000 rows of tenant 11.
+SCAN_ORDER_TABLE_SQL = """
+SELECT id, delivery_date, created_at
+FROM db_order_rows
+WHERE company_id = 11
+ORDER BY delivery_date DESC NULLS LAST, created_at DESC NULLS LAST, id DESC
+LIMIT 50000
+"""
+
+
 def scan_order_table(spark, folder, company_id=11, max_rows=50_000):
     rows = database.scan_order_table(read_table(spark, folder, "db_order_rows"), company_id, max_rows)
     return rows.select("id", "delivery_date", "created_at")
@@ -580,6 +633,25 @@ def stream_items(spark, folder, out=None):
     return spark.read.parquet(f"{run}/items")
 
 
+# Reference SQL (DuckDB): highest version of each line wins; deleted winners drop out.
+MERGE_LINE_CHANGES_SQL = """
+WITH all_rows AS (
+    SELECT line_seq, 0::BIGINT AS version, false AS deleted, order_no, order_id, customer, store_text, status,
+           order_total, date_raw, time_raw, handoff_raw, product, filling, note, qty, item_total
+    FROM order_lines
+    UNION ALL
+    SELECT line_seq, version, deleted, order_no, order_id, customer, store_text, status,
+           order_total, date_raw, time_raw, handoff_raw, product, filling, note, qty, item_total
+    FROM line_versions
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY line_seq ORDER BY version DESC, deleted DESC) AS rn FROM all_rows
+)
+SELECT line_seq, version, order_no, order_id, customer, store_text, status, order_total, date_raw, time_raw,
+       handoff_raw, product, filling, note, qty, item_total
+FROM ranked WHERE rn = 1 AND NOT deleted
+"""
+
+
 def merge_line_changes(spark, folder):
     from ovenlytics.streaming import feed
     changes = read_table(spark, folder, "line_versions", spread=False)
