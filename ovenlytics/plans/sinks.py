@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,18 @@ from ovenlytics.plans.pack import text_ready
 
 TEXT_FORMATS = ("csv", "json", "text")
 
+# Reports written at the same time: each is its own Spark job, and most are small
+# aggregates, so running several at once keeps the cluster's task slots busy.
+CONCURRENT_WRITES = 8
+
+
+def _each(fn, names, parallel: int):
+    """``fn`` over ``names`` on ``parallel`` driver threads (each submits its own Spark jobs), in order."""
+    if parallel <= 1:
+        return [fn(n) for n in names]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(pool.map(fn, names))
+
 
 def new_run_id() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -58,34 +71,41 @@ def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
 
 
 def write_report_pack(spark: SparkSession, reports: dict[str, DataFrame], folder: str,
-                      fmt: str = "parquet", names=None) -> DataFrame:
+                      fmt: str = "parquet", names=None, parallel: int = CONCURRENT_WRITES) -> DataFrame:
     """Write the chosen reports (default all), one table per report, plus a manifest.
 
     Returns the manifest: one row per report with the number of rows written.
-    An empty report is still written with its columns.
+    An empty report is still written with its columns.  Up to ``parallel`` reports
+    are written at once.
     """
     run = f"{folder.rstrip('/')}/run={new_run_id()}"
-    counts = []
-    for name in (names or list(reports)):
+
+    def one(name):
         path = f"{run}/{name}"
         _writer(_prepare(reports[name], fmt), fmt).save(path)
-        counts.append((name, _read(spark, path, fmt).count()))
+        return name, _read(spark, path, fmt).count()
+
+    counts = _each(one, list(names or reports), parallel)
     manifest = spark.createDataFrame(counts, "report string, row_count bigint")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{run}/_manifest")
     return spark.read.parquet(f"{run}/_manifest")
 
 
 def write_branch_packs(spark: SparkSession, reports: dict[str, DataFrame], folder: str,
-                       fmt: str = "parquet") -> DataFrame:
+                       fmt: str = "parquet", parallel: int = CONCURRENT_WRITES) -> DataFrame:
     """Write each report partitioned by branch (one folder per branch) in one pass per report.
 
     Returns one manifest row per (report, branch) with the rows written for that branch.
     """
     run = f"{folder.rstrip('/')}/run={new_run_id()}"
-    parts = []
-    for name, df in reports.items():
+
+    def one(name):
         path = f"{run}/{name}"
-        _writer(_prepare(df, fmt), fmt).partitionBy("branch").save(path)
+        _writer(_prepare(reports[name], fmt), fmt).partitionBy("branch").save(path)
+        return name, path
+
+    parts = []
+    for name, path in _each(one, list(reports), parallel):
         written = _read(spark, path, fmt)
         parts.append(written.groupBy(F.coalesce(F.col("branch").cast("string"), F.lit("")).alias("branch"))
                      .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "branch",
