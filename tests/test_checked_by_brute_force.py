@@ -100,3 +100,25 @@ def test_refresh_reports_equals_batch(spark, small):
                                      spark.read.parquet(f"{small}/line_versions.parquet"))
     want = {r.branch: (r.orders, float(r.sales)) for r in feed.branch_sales_from_lines(merged).collect()}
     assert got == want
+
+
+def test_refresh_of_several_reports_over_batches_equals_batch(spark, small, tmp_path):
+    versions = spark.read.parquet(f"{small}/line_versions.parquet")
+    cut = versions.approxQuantile("line_seq", [0.5], 0.0)[0]
+    landing = tmp_path / "landing"
+    # Newer half first, so older versions of some lines arrive in the later batch.
+    versions.where(F.col("line_seq") > cut).coalesce(1).write.parquet(str(landing / "a"))
+    versions.where(F.col("line_seq") <= cut).coalesce(1).write.parquet(str(landing / "b"))
+    versions.where(F.col("version") == 1).coalesce(1).write.parquet(str(landing / "c"))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    chosen = {"sales_by_branch": feed.branch_sales, "sales_by_hour": lambda s: sales.sales_by_hour(s.orders)}
+    base = spark.read.parquet(f"{small}/order_lines.parquet")
+    for _ in range(2):
+        stream = feed.read_feed(spark, f"{landing}/*/*.parquet", files_per_trigger=1)
+        feed.refresh_reports(spark, base, stream, out, ckpt, reports=chosen).awaitTermination()
+    assert spark.read.parquet(f"{out}/reports/sales_by_branch").select("batch").distinct().count() == 3
+    sets = feed.active_from_lines(feed.merge_line_changes(base, versions))
+    for name, build in chosen.items():
+        got = feed.latest_report(spark, out, name)
+        want = build(sets)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
