@@ -8,6 +8,40 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
+# Settings the jobs are planned for on a large cluster.  Shuffles start with many
+# partitions and adaptive execution coalesces them to ~256 MB each, splits skewed
+# partitions of joins (the walk-in order is a tenth of all lines) and turns joins
+# into broadcasts only once a side's measured size is under the threshold.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.parquet.filterPushdown": "true",
+    # Stages whose fused code exceeds the JIT's method size run per operator instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+}
+
+
+def cluster_session(app: str = "ovenlytics", settings: dict | None = None) -> SparkSession:
+    """A session for a cluster (master and resources come from ``spark-submit``).
+
+    ``spark.checkpoint.dir`` must name a shared folder; stored items, checkpoints and
+    scratch tables go there.  ``settings`` override ``CLUSTER_SETTINGS``.
+    """
+    builder = SparkSession.builder.appName(app)
+    for key, value in {**CLUSTER_SETTINGS, **(settings or {})}.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
+    ensure_checkpoint_dir(spark)
+    return spark
+
+
 def local_session(app: str = "ovenlytics", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and single-machine runs (UI off, AQE on)."""
     spark = (
