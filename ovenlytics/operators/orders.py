@@ -146,3 +146,17 @@ def order_digest(active_items: DataFrame, max_parts: int = 10, max_notes: int =
         *[F.coalesce(F.col(n), empty).alias(n) for n in limits],
         "qty", F.coalesce("phone", F.lit("")).alias("phone"),
     )
+
+
+# Separators of the digest's lists in text exports: products, fillings and notes are joined
+# by a bar, follow-up reasons by an Arabic comma.
+DIGEST_TEXT_SEPARATORS = {"products": " | ", "fillings": " | ", "reasons": "، ", "notes": " | "}
+
+
+def order_digest_text(digest: DataFrame) -> DataFrame:
+    """The order digest with each list joined into one text cell, as exports show it."""
+    return digest.select(
+        "order_key",
+        *[F.array_join(F.col(n), sep).alias(n) for n, sep in DIGEST_TEXT_SEPARATORS.items()],
+        "qty", "phone",
+    )

@@ -329,6 +329,11 @@ def order_digest(spark, folder):
     return orders.order_digest(active(spark, folder).items)
 
 
+def order_digest_text(spark, folder):
+    """The order digest with its lists joined into text, as the order exports carry it."""
+    return orders.order_digest_text(orders.order_digest(active(spark, folder).items))
+
+
 # ---- management ---------------------------------------------------------------
 
 def advanced_branch_ranking(spark, folder):
@@ -618,6 +623,11 @@ def branch_day_sales(spark, folder):
     return sales.branch_day_sales(active(spark, folder).items)
 
 
+def branch_day_sales_by_brand(spark, folder, brand="MIZZLE"):
+    """Per-day branch sales of one brand's lines (undated lines of that brand count every day)."""
+    return sales.branch_day_sales(active(spark, folder, FilterSpec(brands=(brand,))).items)
+
+
 def approx_orders_by_branch_day(spark, folder):
     return sales.approx_orders_by_branch_day(active(spark, folder).items)
 

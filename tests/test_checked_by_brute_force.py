@@ -3,13 +3,15 @@ on the smallest table set: per-day sales, approximate counts, the moving-clock m
 the change-feed merge and the streaming jobs."""
 
 import datetime as dt
+import re
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ovenlytics.config import LatenessPolicy
-from ovenlytics.operators import lateness, sales
+from ovenlytics.functions.text import WHITESPACE
+from ovenlytics.operators import lateness, orders, sales
 from ovenlytics.plans import jobs
 from ovenlytics.streaming import feed
 
@@ -19,11 +21,9 @@ def sets(spark, small):
     return jobs.active(spark, small)
 
 
-def test_branch_day_sales_equals_per_day_rollup(spark, sets):
-    got = {(r.pickup_date, r.branch): (r.orders, float(r.sales), r.orders_with_addons)
-           for r in sales.branch_day_sales(sets.items).collect()}
-    lines = sets.items.select("order_key", "line_seq", "pickup_ts", "pickup_date", "branch", "order_total",
-                              "is_addon").toPandas()
+def _per_day_rollup(items):
+    lines = items.select("order_key", "line_seq", "pickup_ts", "pickup_date", "branch", "order_total",
+                         "is_addon").toPandas()
     lines["order_total"] = lines["order_total"].astype(float)
     undated = lines[lines["pickup_date"].isna()]
     want = {}
@@ -34,11 +34,48 @@ def test_branch_day_sales_equals_per_day_rollup(spark, sets):
                                                  addons=("is_addon", "max"))
         for branch, g in per_order.groupby("branch"):
             want[(day, branch)] = (len(g), round(g["total"].sum(), 4), int(g["addons"].sum()))
+    return want
+
+
+def _assert_day_sales(got_df, want):
+    got = {(r.pickup_date, r.branch): (r.orders, float(r.sales), r.orders_with_addons) for r in got_df.collect()}
     assert set(got) == set(want)
     for key, (n, s, a) in want.items():
         assert got[key][0] == n and abs(got[key][1] - s) < 1e-6 and got[key][2] == a
 
 
+def test_branch_day_sales_equals_per_day_rollup(spark, sets):
+    _assert_day_sales(sales.branch_day_sales(sets.items), _per_day_rollup(sets.items))
+
+
+def test_branch_day_sales_of_one_brand_equals_per_day_rollup(spark, small):
+    brand_items = jobs.items(spark, small).where("brand_code = 'MIZZLE' AND NOT is_cancelled")
+    want = _per_day_rollup(brand_items)
+    assert want and all(branch.startswith("MIZZLE - ") for _, branch in want)
+    _assert_day_sales(jobs.branch_day_sales_by_brand(spark, small, "MIZZLE"), want)
+
+
+def test_order_digest_text_equals_line_by_line_digest(spark, sets):
+    lines = sets.items.select("order_key", "line_seq", "product", "filling", "note").toPandas()
+    skip = {"", "nan", "none", "-"}
+
+    def joined(values, sep, limit):
+        out = []
+        for v in values:
+            for part in re.split(r"[،,\n]+", v):
+                part = part.strip(WHITESPACE)
+                if part.lower() not in skip and part not in out and len(out) < limit:
+                    out.append(part)
+        return sep.join(out)
+
+    want = {}
+    for key, g in lines.sort_values("line_seq").groupby("order_key"):
+        want[key] = (joined(g["product"], " | ", 10), joined(g["filling"], " | ", 10), joined(g["note"], " | ", 6))
+    digest = orders.order_digest_text(orders.order_digest(sets.items))
+    got = {r.order_key: (r.products, r.fillings, r.notes) for r in digest.collect()}
+    assert got == want
+
+
 def test_approx_orders_within_bounds(spark, sets):
     approx = sales.approx_orders_by_branch_day(sets.items)
     exact = sets.items.groupBy("branch", "pickup_date").agg(F.count_distinct("order_key").alias("exact"))
