@@ -222,9 +222,11 @@ def status_intervals(policy: LatenessPolicy) -> list[tuple[str, int | None, int
     return out
 
 
-def status_events(active_orders: DataFrame, policy: LatenessPolicy) -> DataFrame:
+def status_events(active_orders: DataFrame, policy: LatenessPolicy, keys=()) -> DataFrame:
     """(late_status, t, delta) change events: +1 when an order enters a status, -1 when it leaves.
 
+    ``keys`` names order columns (for example ``branch``) the events are kept apart by.
+
     Handed-over orders keep one status for every clock value; pending orders move through the
     intervals of ``status_intervals``.  Events are aggregated per (status, time), so their number
     is bounded by distinct pickup times, not by orders.
@@ -235,7 +237,8 @@ def status_events(active_orders: DataFrame, policy: LatenessPolicy) -> DataFrame
     d = F.bround(minutes_between(F.col("pickup_ts"), F.col("handoff_ts")), 0)
     fixed = (F.when(d > policy.critical_after, "critical").when(d > policy.medium_after, "medium")
              .when(d > policy.grace, "minor").otherwise("on_time"))
-    handed_events = handed.select(fixed.alias("late_status"), floor.alias("t"), F.lit(1).alias("delta"))
+    keys = list(keys)
+    handed_events = handed.select(*keys, fixed.alias("late_status"), floor.alias("t"), F.lit(1).alias("delta"))
     pending = o.where(F.col("handoff_ts").isNull())
     marks = []
     for status, lo, hi in status_intervals(policy):
@@ -244,9 +247,9 @@ def status_events(active_orders: DataFrame, policy: LatenessPolicy) -> DataFrame
         if hi is not None:
             end = F.timestamp_add("MICROSECOND", F.lit(hi), F.col("pickup_ts"))
             marks.append(F.struct(F.lit(status).alias("late_status"), end.alias("t"), F.lit(-1).alias("delta")))
-    pending_events = pending.select(F.inline(F.array(*marks)))
+    pending_events = pending.select(*keys, F.inline(F.array(*marks)))
     return (handed_events.unionByName(pending_events)
-            .groupBy("late_status", "t").agg(F.sum("delta").alias("delta")))
+            .groupBy(*keys, "late_status", "t").agg(F.sum("delta").alias("delta")))
 
 
 def status_counts_at(ticks: DataFrame, events: DataFrame) -> DataFrame:
@@ -272,3 +275,37 @@ def status_counts_at(ticks: DataFrame, events: DataFrame) -> DataFrame:
         "tick_id", F.col("t").alias("as_of"), "late_status",
         (F.col("offset") + F.col("running")).cast("bigint").alias("orders"))
     return counts.where(F.col("orders") > 0)
+
+
+LATE_STATUSES = ("critical", "medium", "minor")
+
+
+def status_counts_by(ticks: DataFrame, events: DataFrame, keys, statuses=None) -> DataFrame:
+    """Orders per key and lateness status at each tick, from ``status_events(..., keys)``.
+
+    Each (key, status) timeline becomes intervals of constant count (a running sum over
+    its events in time order).  Intervals holding orders are clipped to the ticks' span,
+    spread over the calendar days they cover and equi-joined with the ticks of each day,
+    then kept where the tick falls inside: a day-bucketed range join, so no tick is paired
+    with every key and no key's events meet every tick.
+    """
+    keys = list(keys)
+    ev = events if statuses is None else events.where(F.col("late_status").isin(list(statuses)))
+    w = Window.partitionBy(*keys, "late_status").orderBy("t")
+    timeline = ev.select(
+        *keys, "late_status", "t",
+        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("orders"),
+        F.lead("t").over(w).alias("until"))
+    span = ticks.agg(F.min("as_of").cast("timestamp_ntz").alias("_lo"),
+                     F.timestamp_add("MICROSECOND", F.lit(1), F.max("as_of").cast("timestamp_ntz")).alias("_hi"))
+    start = F.greatest(F.col("t"), F.col("_lo"))
+    end = F.least(F.coalesce(F.col("until"), F.col("_hi")), F.col("_hi"))
+    live = (timeline.where(F.col("orders") > 0).join(F.broadcast(span), how="inner")
+            .select(*keys, "late_status", "orders", start.alias("start"), end.alias("end"))
+            .where(F.col("start") < F.col("end")))
+    last = F.timestamp_add("MICROSECOND", F.lit(-1), F.col("end"))
+    by_day = live.withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date(last))))
+    tick_days = ticks.select("tick_id", F.col("as_of").cast("timestamp_ntz").alias("as_of"),
+                             F.to_date("as_of").alias("day"))
+    hits = tick_days.join(by_day, "day").where((F.col("start") <= F.col("as_of")) & (F.col("as_of") < F.col("end")))
+    return hits.select("tick_id", "as_of", *keys, "late_status", F.col("orders").cast("bigint").alias("orders"))

@@ -690,6 +690,13 @@ def monitor_lateness(spark, folder, out=None, policy=None):
     return spark.read.parquet(f"{run}/counts").drop("batch")
 
 
+def late_orders_by_tick_branch(spark, folder, policy=None):
+    """Late orders per clock tick, branch and lateness grade, as the clock moves over the span."""
+    events = lateness.status_events(active(spark, folder).orders, policy or standard_policy(), keys=("branch",))
+    ticks = read_table(spark, folder, "clock_ticks", spread=False)
+    return lateness.status_counts_by(ticks, events, ["branch"], lateness.LATE_STATUSES)
+
+
 def rejected_follow_up_edits(spark, folder):
     """Staff edits that were not applied, with the reason."""
     actions = operations.action_center(active(spark, folder).items)

@@ -103,6 +103,27 @@ def test_monitor_counts_equal_direct_grading(spark, sets):
             assert got.get((tick.tick_id, r.late_status)) == r["count"]
 
 
+def test_counts_by_branch_equal_direct_grading(spark, sets):
+    policy = LatenessPolicy(as_of=dt.datetime(2026, 1, 1), grace=10, risk=30)
+    ticks = spark.createDataFrame(
+        [(i, dt.datetime(2026, 2, 27, 8, 0) + dt.timedelta(minutes=53 * i, seconds=i % 60)) for i in range(150)],
+        "tick_id long, as_of timestamp_ntz")
+    events = lateness.status_events(sets.orders, policy, keys=("branch",))
+    got = {(r.tick_id, r.branch, r.late_status): r.orders
+           for r in lateness.status_counts_by(ticks, events, ["branch"]).collect()}
+    want = {}
+    for tick in ticks.collect()[::9]:
+        p = LatenessPolicy(as_of=tick.as_of, grace=policy.grace, risk=policy.risk)
+        for r in lateness.classify_lateness(sets.orders, p).groupBy("branch", "late_status").count().collect():
+            want[(tick.tick_id, r.branch, r.late_status)] = r["count"]
+    assert want
+    checked = {t for t, _, _ in want}
+    assert {k: v for k, v in got.items() if k[0] in checked} == want
+    late = lateness.status_counts_by(ticks, events, ["branch"], lateness.LATE_STATUSES)
+    assert {(r.tick_id, r.branch, r.late_status): r.orders for r in late.collect()} == {
+        k: v for k, v in got.items() if k[2] in lateness.LATE_STATUSES}
+
+
 def test_merge_line_changes_keeps_highest_version(spark, small):
     merged = {r.line_seq: (r.version, r.note) for r in jobs.merge_line_changes(spark, small).collect()}
     lines = spark.read.parquet(f"{small}/order_lines.parquet").select("line_seq", "note").toPandas()
