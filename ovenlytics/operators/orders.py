@@ -103,6 +103,13 @@ def _parts(col):
     return F.filter(parts, lambda p: ~F.lower(p).isin(list(_SKIP_PARTS)))
 
 
+def _tag_part(name: str):
+    """A (part, position) -> struct(list, part_pos, part) function for ``transform``."""
+    def tag(part, pos):
+        return F.struct(F.lit(name).alias("list"), pos.alias("part_pos"), part.alias("part"))
+    return tag
+
+
 def order_digest(active_items: DataFrame, max_parts: int = 10, max_notes: int = 6) -> DataFrame:
     """Per order: first distinct products, fillings, reasons and note parts in line order,
     total quantity and first non-empty phone.
@@ -123,11 +130,9 @@ def order_digest(active_items: DataFrame, max_parts: int = 10, max_notes: int =
         "reasons": F.col("reasons"),
         "notes": _parts(F.col("note")),
     }
-    parts = None
-    for name, expr in sources.items():
-        one = base.select("order_key", F.lit(name).alias("list"), "line_seq",
-                          F.posexplode(expr).alias("part_pos", "part"))
-        parts = one if parts is None else parts.unionByName(one)
+    # One pass over the lines: the four lists become one array of (list, position, part).
+    tagged = [F.transform(expr, _tag_part(name)) for name, expr in sources.items()]
+    parts = base.select("order_key", "line_seq", F.inline(F.concat(*tagged)))
     first_seen = parts.groupBy("order_key", "list", "part").agg(
         F.min(F.struct("line_seq", "part_pos")).alias("_first"))
     kept = best_k_rows(first_seen, ["order_key", "list"], [F.col("_first")], max(limits.values()),
