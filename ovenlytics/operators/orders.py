@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenlytics.functions import text as T
+from ovenlytics.functions.measures import DECIMAL
 from ovenlytics.operators.topk import best_k_rows
 
 # First-line fields of an order; "" counts as a value.
@@ -120,7 +121,7 @@ def order_digest(active_items: DataFrame, max_parts: int = 10, max_notes: int =
     """
     base = active_items.select("order_key", "line_seq", "product", "filling", "note", "reasons", "qty", "phone")
     totals = base.groupBy("order_key").agg(
-        F.sum("qty").alias("qty"),
+        F.sum("qty").cast(DECIMAL).alias("qty"),
         F.min_by("phone", F.when(F.col("phone") != "", F.col("line_seq"))).alias("phone"),
     )
     limits = {"products": max_parts, "fillings": max_parts, "reasons": max_parts, "notes": max_notes}

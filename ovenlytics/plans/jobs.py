@@ -9,6 +9,7 @@ defaults of the standard report run.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,17 @@ def standard_policy(as_of: _dt.datetime = STANDARD_AS_OF, grace: int = 10, risk:
 
 # ---- inputs ---------------------------------------------------------------
 
+def _returns(*names: str):
+    """The job returns exactly these columns, in this order; the operators behind it may
+    compute more (the report pack and the views use the wider tables)."""
+    def wrap(fn):
+        @functools.wraps(fn)
+        def job(spark, folder, *args, **kwargs):
+            return fn(spark, folder, *args, **kwargs).select(*names)
+        return job
+    return wrap
+
+
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "order_lines")
 
@@ -214,14 +226,18 @@ def need_action(spark, folder):
     return filters.need_action(active(spark, folder).items)
 
 
+@_returns("line_seq", "order_key", "branch", "date_raw", "time_raw", "date_text", "time_text",
+          "was_repaired", "product", "order_total")
 def data_quality_details(spark, folder):
     return filters.data_quality_details(active(spark, folder).lines)
 
 
+@_returns("order_key", "branch", "line_count", "addon_count", "order_total")
 def multi_item_orders(spark, folder):
     return filters.multi_item_orders(active(spark, folder).orders)
 
 
+@_returns("line_seq", "branch", "product", "filling", "qty", "item_total", "reasons")
 def variety_order_details(spark, folder):
     return filters.variety_order_details(active(spark, folder).filled)
 
@@ -336,15 +352,19 @@ def order_digest_text(spark, folder):
 
 # ---- management ---------------------------------------------------------------
 
+@_returns("branch", "orders", "sales", "avg_order", "lines", "qty", "action_rate", "sales_rank",
+          "orders_rank")
 def advanced_branch_ranking(spark, folder):
     s = active(spark, folder)
     return management.advanced_branch_ranking(s.orders, s.items)
 
 
+@_returns("product", "orders", "qty", "sales", "sales_per_order", "action_rate", "sales_share", "segment")
 def advanced_product_value(spark, folder):
     return management.advanced_product_value(active(spark, folder).main)
 
 
+@_returns("filling", "orders", "qty", "sales", "action_rate", "qty_share", "sales_share", "tier")
 def advanced_filling_intelligence(spark, folder):
     return management.advanced_filling_intelligence(active(spark, folder).filled)
 
@@ -353,6 +373,7 @@ def advanced_filling_by_branch_rank(spark, folder):
     return management.advanced_filling_by_branch_rank(active(spark, folder).filled)
 
 
+@_returns("campaign", "orders", "qty", "sales", "action_rate", "top_branch", "top_product", "top_filling")
 def advanced_campaign_performance(spark, folder):
     return management.advanced_campaign_performance(active(spark, folder).items)
 
@@ -390,26 +411,33 @@ def _late(spark, folder, name, policy=None):
     return pack.lateness_pack(active(spark, folder), policy or standard_policy())[name]
 
 
+@_returns("order_key", "delay_min", "remaining_min", "late_status", "priority", "delay_type", "handed_over")
 def classify_lateness(spark, folder):
     return _late(spark, folder, "classify_lateness")
 
 
+@_returns("order_key", "late_status", "priority", "suggested_action", "delay_min", "branch", "order_total",
+          "products", "reasons", "phone")
 def late_action_center(spark, folder):
     return _late(spark, folder, "late_action_center")
 
 
+@_returns("order_key", "late_status", "delay_min", "handed_over")
 def late_orders(spark, folder):
     return _late(spark, folder, "late_orders")
 
 
+@_returns("order_key", "remaining_min", "branch")
 def late_risk_orders(spark, folder):
     return _late(spark, folder, "late_risk_orders")
 
 
+@_returns("order_key", "delay_min", "branch")
 def late_delivered_late(spark, folder):
     return _late(spark, folder, "late_delivered_late")
 
 
+@_returns("order_key", "delay_min", "branch")
 def late_pending_late(spark, folder):
     return _late(spark, folder, "late_pending_late")
 
@@ -436,31 +464,42 @@ def late_branch_hour_heatmap(spark, folder):
 
 # ---- operations -------------------------------------------------------------------
 
+@_returns("line_seq", "hour_range", "time_shown", "date_shown", "branch", "order_key", "kind", "product",
+          "filling", "qty", "priority", "reasons", "contact_link", "pickup_ts")
 def production_queue(spark, folder):
     return operations.production_queue(active(spark, folder).items)
 
 
+@_returns("action_id", "priority", "state", "actions", "branch", "order_no", "order_key", "product",
+          "filling", "qty", "phone", "internal_note", "pickup_ts")
 def action_center(spark, folder):
     return operations.action_center(active(spark, folder).items)
 
 
+@_returns("order_key", "order_no", "branch", "pickup_date", "time_text", "order_total", "line_count",
+          "addon_count", "needs_action")
 def daily_operations(spark, folder):
     return operations.daily_operations(active(spark, folder).orders)
 
 
+@_returns("line_seq", "branch", "time_text", "order_no", "product", "filling", "qty", "item_total",
+          "reasons", "note")
 def branch_prep_sheet(spark, folder):
     return operations.branch_prep_sheet(active(spark, folder).items)
 
 
+@_returns("line_seq", "branch", "kind", "priority", "pickup_ts")
 def queue_view(spark, folder):
     queue = operations.production_queue(active(spark, folder).items)
     return operations.queue_view(queue, priorities=("high",), hide_addons=True)
 
 
+@_returns("action_id", "priority", "actions", "branch")
 def action_view(spark, folder, reason="photo"):
     return operations.action_view(operations.action_center(active(spark, folder).items), reason=reason)
 
 
+@_returns("line_seq", "branch", "order_key", "product", "pickup_ts")
 def print_batch(spark, folder, limit=140):
     return operations.print_batch(operations.production_queue(active(spark, folder).items), limit)
 
@@ -469,6 +508,7 @@ def filling_mix(spark, folder):
     return operations.filling_mix(sales.variety_report(active(spark, folder).filled))
 
 
+@_returns("branch", "filling", "orders", "qty")
 def top_fillings_by(spark, folder):
     return operations.top_fillings_by(active(spark, folder).filled)
 
@@ -477,6 +517,7 @@ def top_matrix(spark, folder):
     return operations.top_matrix(active(spark, folder).filled)
 
 
+@_returns("pos", "product", "sales", "qty")
 def leaderboard(spark, folder, k=15):
     perf = sales.product_performance(active(spark, folder).main)
     return operations.leaderboard(perf, k, [F.desc("sales"), F.desc("qty"), F.asc("product")]).select(
@@ -523,6 +564,7 @@ def queue_load(spark, folder):
     return operations.queue_load(operations.production_queue(active(spark, folder).items))
 
 
+@_returns("action_id", "priority", "state", "internal_note", "branch", "order_no", "product")
 def apply_follow_up_edits(spark, folder):
     actions = operations.action_center(active(spark, folder).items)
     return operations.apply_follow_up_edits(actions, read_table(spark, folder, "follow_up_edits", spread=False))
@@ -571,13 +613,20 @@ def scan_order_table(spark, folder, company_id=11, max_rows=50_000):
     return rows.select("id", "delivery_date", "created_at")
 
 
-def db_export_ingest(spark, folder, company_id=11):
+def _db_lines(spark, folder, company_id=11):
     rows = database.scan_order_table(read_table(spark, folder, "db_order_rows"), company_id)
     return database.conform_db_export(rows)
 
 
+@_returns("line_seq", "order_no", "order_id", "customer", "store_text", "status", "order_total",
+          "date_raw", "time_raw", "handoff_raw", "product", "filling", "note", "qty", "item_total",
+          "unit_price", "brand_code", "branch_code", "source_branch", "pickup_ts")
+def db_export_ingest(spark, folder, company_id=11):
+    return _db_lines(spark, folder, company_id)
+
+
 def db_sales_by_branch(spark, folder, company_id=11):
-    raw = db_export_ingest(spark, folder, company_id)
+    raw = _db_lines(spark, folder, company_id)
     return sales.sales_by_branch(orders.active_sets(filters.filter_items(cleanse.prepare_items(raw))).orders)
 
 
@@ -634,6 +683,8 @@ def approx_orders_by_branch_day(spark, folder):
 
 # ---- streaming --------------------------------------------------------------------------
 
+@_returns("line_seq", "version", "deleted", "order_key", "branch", "product", "qty", "item_total",
+          "pickup_ts", "is_cancelled")
 def stream_items(spark, folder, out=None):
     """Cleanse the change feed as a stream into an items table; returns that table."""
     from ovenlytics.streaming import feed
