@@ -71,10 +71,25 @@ def items(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> Dat
     return spark.read.parquet(path)
 
 
+_ROLLED: dict = {}
+
+
 def active(spark: SparkSession, folder: str, spec: FilterSpec = FilterSpec(),
            rules: Rules = DEFAULT_RULES) -> ActiveSets:
-    """Filtered lines and their orders (default: every line except cancelled ones)."""
-    return orders.active_sets(filters.filter_items(items(spark, folder, rules), spec))
+    """Filtered lines and their orders (default: every line except cancelled ones).
+
+    The orders are rolled up once per session, folder and selection and stored next to
+    the items, so a report that reads them several times (the headline figures read
+    them four times) shuffles the lines once, and its scans prune columns.
+    """
+    lines = filters.filter_items(items(spark, folder, rules), spec)
+    key = (id(spark), folder, repr(spec), id(rules))
+    path = _ROLLED.get(key)
+    if path is None:
+        path = scratch_path(spark, f"orders-{sinks.new_run_id()}")
+        orders.rollup_orders(lines).write.parquet(path)
+        _ROLLED[key] = path
+    return ActiveSets(lines, spark.read.parquet(path))
 
 
 def _step(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
