@@ -201,3 +201,22 @@ def test_merge_into_lines_table_is_idempotent_and_keeps_deletes(spark, small, tm
         stale = versions.where((F.col("line_seq") == seq) & ~F.col("deleted")).withColumn("version", F.lit(0))
         feed.merge_into_lines_table(spark, table, stale)
         assert feed.read_lines_table(spark, table).where(F.col("line_seq") == seq).count() == 0
+
+
+def test_streamed_branch_monitor_equals_batch(spark, sets, tmp_path):
+    policy = LatenessPolicy(as_of=dt.datetime(2026, 1, 1), grace=10, risk=30)
+    landing = tmp_path / "ticks"
+    all_ticks = spark.createDataFrame(
+        [(i, dt.datetime(2026, 3, 2, 6, 0) + dt.timedelta(minutes=41 * i)) for i in range(90)],
+        "tick_id long, as_of timestamp_ntz")
+    all_ticks.where("tick_id < 45").coalesce(1).write.parquet(str(landing / "a"))
+    all_ticks.where("tick_id >= 45").coalesce(1).write.parquet(str(landing / "b"))
+    out, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    ticks = feed.read_feed(spark, f"{landing}/*/*.parquet", feed.TICK_SCHEMA, files_per_trigger=1)
+    feed.monitor_lateness(spark, sets.orders, ticks, policy, out, ckpt, keys=("branch",),
+                          statuses=lateness.LATE_STATUSES).awaitTermination()
+    got = spark.read.parquet(out).drop("batch")
+    events = lateness.status_events(sets.orders, policy, keys=("branch",))
+    want = lateness.status_counts_by(all_ticks, events, ["branch"], lateness.LATE_STATUSES)
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
