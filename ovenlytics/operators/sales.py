@@ -210,15 +210,17 @@ def branch_day_sales(active_items: DataFrame) -> DataFrame:
     merged = d.join(u, "order_key", "left")
     total = F.greatest(F.col("d_total"), F.coalesce(F.col("u_total"), F.col("d_total")))
     addons = F.col("d_addons") | F.coalesce(F.col("u_addons"), F.lit(False))
-    plus = merged.select("pickup_date", F.col("d_branch").alias("branch"), F.lit(1).alias("n"),
-                         total.alias("s"), addons.cast("int").alias("a"))
-    minus = merged.where(F.col("u_branch").isNotNull()).select(
-        "pickup_date", F.col("u_branch").alias("branch"), F.lit(-1).alias("n"),
-        (-F.col("u_total")).alias("s"), (-F.col("u_addons").cast("int")).alias("a"))
+    # One pass over the merged orders yields both the day's merged order and, for orders
+    # with undated lines, the removal of their undated-only contribution.
+    plus = F.struct(F.col("pickup_date"), F.col("d_branch").alias("branch"), F.lit(1).alias("n"),
+                    total.cast(DECIMAL).alias("s"), addons.cast("int").alias("a"))
+    minus = F.when(F.col("u_branch").isNotNull(), F.struct(
+        F.col("pickup_date"), F.col("u_branch").alias("branch"), F.lit(-1).alias("n"),
+        (-F.col("u_total")).cast(DECIMAL).alias("s"), (-F.col("u_addons").cast("int")).alias("a")))
+    deltas = merged.select(F.inline(F.filter(F.array(plus, minus), lambda x: x.isNotNull())))
     base = u.groupBy(F.col("u_branch").alias("branch")).agg(
         F.count(F.lit(1)).alias("base_n"), F.sum("u_total").alias("base_s"),
         F.count_if("u_addons").alias("base_a"))
-    deltas = plus.unionByName(minus)
     rows = deltas.unionByName(base.select(F.lit(None).cast("date").alias("pickup_date"), "branch",
                                           F.lit(0).alias("n"), F.lit(0).cast(DECIMAL).alias("s"), F.lit(0).alias("a")))
     wide = rows.groupBy("pickup_date").pivot("branch").agg(
