@@ -162,6 +162,12 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _sent_if_small(ids: DataFrame) -> DataFrame:
+    """A stored table of ids, marked to be sent to all executors if its counted rows are few
+    enough; a join shuffles it otherwise."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id that links reach) of every row.
 
@@ -199,8 +205,6 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     # The sets themselves are only made for documents that met another.
     wanted = stored(groups.select("key", F.col("first").alias("doc_id")).distinct(), "compared-sets")
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
 
     def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,7 +215,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                 yield pa.RecordBatch.from_arrays([pa.array(part.column(0).to_numpy()[same]), pa.array(
                     [s.tobytes() for s, x in zip(sets, same) if x], pa.binary())], ["key", "shingles"])
 
-    sets = rows.join(wanted, "doc_id").select("key", "text").mapInArrow(describe_sets, "key long, shingles binary")
+    sets = rows.join(_sent_if_small(wanted), "doc_id").select("key", "text").mapInArrow(describe_sets, "key long, shingles binary")
 
     # A group too large for one task is cut into blocks, and every two blocks meet once.
     block = F.pmod(F.xxhash64("key"), F.col("blocks"))
@@ -237,7 +241,7 @@ def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """``docs`` with one document of each group of near-copies: the one with the smallest id.
     Rows without an id stay; of rows that repeat an id all stay or go."""
     found = near_copies(docs, doc_id, text).where("doc_id != component_id").select(F.col("doc_id").alias("copied")).distinct()
-    return docs.join(stored(found, "copied-documents"), column(doc_id) == F.col("copied"), "left_anti")
+    return docs.join(_sent_if_small(stored(found, "copied-documents")), column(doc_id) == F.col("copied"), "left_anti")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
