@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenlytics.llm.tables import column
+from ovenlytics.llm.tables import column, free_name
 from ovenlytics.llm.words import words_of
 from ovenlytics.sources.tables import table_path
 
@@ -222,7 +222,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text")
     space = learn_space(docs, benchmark, text)
     if space is None:
         return docs
-    rows = docs.select(*[column(c) for c in docs.columns], column(text).cast("string"))
+    rows = docs.select(*[column(c) for c in docs.columns], column(text).cast("string").alias(free_name(docs.columns)))
 
     def clean(part, hits):
         yield part.select(list(range(part.num_columns - 1))).filter(pa.array([not h for h in hits]))

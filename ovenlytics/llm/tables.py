@@ -25,6 +25,11 @@ def others(df: DataFrame, names: Iterable[str]) -> list[str]:
     return [c for c in df.columns if c.lower() not in taken]
 
 
+def free_name(taken: Iterable[str]) -> str:
+    """A column name that ``taken`` does not hold."""
+    return "_" * (1 + max([0, *map(len, taken)]))
+
+
 def with_text_columns(df: DataFrame, text: str, added: str | T.StructType,
                       start: Callable[[], Callable[[pa.Array], list]], keep: list[str] | None = None) -> DataFrame:
     """``df`` (or its columns ``keep``) with columns computed from the whole text of each row.
@@ -34,7 +39,7 @@ def with_text_columns(df: DataFrame, text: str, added: str | T.StructType,
     """
     added = added if isinstance(added, T.StructType) else T._parse_datatype_string(added)
     keep = others(df, added.names) if keep is None else keep
-    source = df.select(*[column(c) for c in keep], column(text).cast("string").alias("text"))
+    source = df.select(*[column(c) for c in keep], column(text).cast("string").alias(free_name(keep)))
     schema = T.StructType([*source.schema.fields[:-1], *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
