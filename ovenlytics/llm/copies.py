@@ -28,6 +28,7 @@ from ovenlytics.sources.tables import table_path
 SIMILAR = (4, 5)  # the least similarity, as a fraction
 COMMON_SHINGLES = 100_000  # frequent shingles known to all tasks; they only decide the order
 GROUP_SHINGLES = 2_000_000  # shingles compared in one task at once
+SHINGLE_BYTES = 6  # of each hash that sets are compared by
 BROADCAST_ROWS = 2_000_000  # ids of 8 bytes that are sent to all executors rather than shuffled
 
 
@@ -115,6 +116,17 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, float]:
     return np.sort(top["shingle"].to_numpy(np.int64).astype(np.uint64)), 1 + (squares or 0) / max(1, total or 0)
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The highest ``SHINGLE_BYTES`` bytes of each shingle's hash."""
+    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // SHINGLE_BYTES, 8), np.uint8)
+    out[:, :SHINGLE_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, SHINGLE_BYTES)
+    return out.view(">u8").ravel().astype(np.uint64)
+
+
 def linked_sets(keys: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect all sets that similar pairs connect: (key, smallest key of its group).
 
@@ -192,43 +204,51 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                      pa.ListArray.from_arrays(ends, pa.array(np.concatenate(points)))], ["doc_id", "n", "key", "points"])
 
     known = stored(rows.mapInArrow(describe, "doc_id long, n long, key long, points array<long>"), "shingle-sets")
-    first = known.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("n").alias("n"))
+    first = stored(known.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("n").alias("n")), "distinct-sets")
+
+    # Of equal sets one looks for partners.  A point where several meet puts them into the group of
+    # its first document.
+    single = known.join(_sent_if_small(first.select("key", F.col("first").alias("doc_id"))), ["key", "doc_id"], "left_semi")
+    points = single.select("doc_id", F.explode(F.array_distinct("points")).alias("point"))
+    shared = (points.groupBy("point").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+              .where("leader != last").select("point", "leader"))
+    groups = stored(points.join(shared, "point").select("leader", "doc_id").distinct().join(
+        first.select(F.col("first").alias("doc_id"), "n"), "doc_id"), "copy-groups")
+
+    # A set stays in a group if another one there has a fitting size.  Sizes within one step of this
+    # scale may fit; each group has a few dozen steps at most.
+    step = F.floor(F.log("n") / math.log(SIMILAR[1] / SIMILAR[0]))
+    steps = (groups.groupBy("leader", step.alias("step")).agg(F.count("*").alias("sets"), F.sum("n").alias("n"))
+             .groupBy("leader").agg(F.collect_list(F.struct("step", "sets")).alias("steps"),
+                                    F.ceil(F.sum("n") / GROUP_SHINGLES).alias("blocks")))
+    fits = F.exists("steps", lambda s: (F.abs(s["step"] - step) <= 1) & ((s["step"] != step) | (s["sets"] > 1)))
 
-    # A point where different sets meet puts all of them into the group of its first document.
-    points = known.where("doc_id is not null").select("doc_id", "key", F.explode("points").alias("point"))
-    shared = (points.groupBy("point").agg(F.min("doc_id").alias("leader"), F.min("key").alias("low"), F.max("key").alias("high"))
-              .where("low != high").select("point", "leader"))
-    groups = stored(points.join(shared, "point").select("leader", "key").distinct(), "copy-groups")
-    groups = groups.join(first, "key")
-    sizes = groups.groupBy("leader").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("blocks"))
-    groups = stored(groups.join(sizes, "leader"), "copy-groups")
+    # A group too large for one task is cut into blocks, and every two blocks meet once.
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    places = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
+        F.col("leader").alias("leader"), F.least(block, other).alias("i"), F.greatest(block, other).alias("j")))
+    wanted = stored(groups.join(steps, "leader").where(fits).groupBy("doc_id").agg(
+        F.flatten(F.collect_list(places)).alias("places")), "compared-sets")
 
     # The sets themselves are only made for documents that met another.
-    wanted = stored(groups.select("key", F.col("first").alias("doc_id")).distinct(), "compared-sets")
-
     def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 sets = shingles_of(*words_of(part.column(1)))
-                same = np.array([set_key(s) for s in sets], np.int64) == part.column(0).to_numpy()
-                yield pa.RecordBatch.from_arrays([pa.array(part.column(0).to_numpy()[same]), pa.array(
-                    [s.tobytes() for s, x in zip(sets, same) if x], pa.binary())], ["key", "shingles"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([set_key(s) for s in sets], pa.int64()), pa.array(
+                    [_packed(s) for s in sets], pa.binary())], ["places", "key", "shingles"])
 
-    sets = rows.join(_sent_if_small(wanted), "doc_id").select("key", "text").mapInArrow(describe_sets, "key long, shingles binary")
-
-    # A group too large for one task is cut into blocks, and every two blocks meet once.
-    block = F.pmod(F.xxhash64("key"), F.col("blocks"))
-    met = (groups.select("leader", "key", "blocks", block.alias("block"))
-           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-           .select("key", "leader", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+    sets = (rows.join(_sent_if_small(wanted), "doc_id").select("places", "text")
+            .mapInArrow(describe_sets, "places array<struct<leader: long, i: long, j: long>>, key long, shingles binary")
+            .select(F.explode("places").alias("place"), "key", "shingles").select("place.*", "key", "shingles"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("key")
-        links = linked_sets(group["key"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"]])
+        links = linked_sets(group["key"].to_numpy(), [_unpacked(s) for s in group["shingles"]])
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    links = met.join(sets, "key").groupBy("leader", "i", "j").applyInPandas(compare, "a long, b long")
+    links = sets.groupBy("leader", "i", "j").applyInPandas(compare, "a long, b long")
     roots = connected(links)
     placed = first.join(roots, F.col("key") == F.col("node"), "left").select("key", "first", F.coalesce("root", "key").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
