@@ -25,7 +25,8 @@ from ovenlytics.sources.tables import table_path
 
 PASSAGE, STEP = 24, 8  # words of a document's passage, and between two passages' starts
 ITEM_STEP = 6
-LEAST_COSINE = 0.4
+LEAST_COSINE = 0.5
+LEAST_KNOWN = 0.6  # share of a passage's weight that must lie in the benchmark's vocabulary
 VERBATIM, PARAPHRASE, ANSWER = 0.7, 0.5, 0.8  # least shares of words in common, in order
 DIMENSIONS = 512
 MOST_ITEMS = 200_000  # benchmark texts that every task holds
@@ -164,23 +165,26 @@ def matches(words: np.ndarray, space: Space) -> list[tuple[int, float, float, in
     ends = np.minimum(starts + PASSAGE, len(words))
     sums, known = np.append(0, np.cumsum(own)), np.append(0, np.cumsum(inside))
     norm = sums[ends] - sums[starts]
-    # A cosine cannot exceed the share of weight that lies in the benchmark's vocabulary.
-    starts = starts[(known[ends] - known[starts]) >= LEAST_COSINE**2 * norm]
-    found: dict[int, tuple[float, float, int]] = {}
+    # Few passages of other texts consist of the benchmark's words; only those that do are projected.
+    starts = starts[(known[ends] - known[starts]) >= LEAST_KNOWN * norm]
+    best: dict[int, tuple[float, int]] = {}  # of each benchmark text, the passage nearest to it
     for at in range(0, len(starts), 4096):
         some = starts[at:at + 4096]
         vectors = _vectors(index, some, PASSAGE, space.weight, space.axes)
         cosine = vectors @ space.passages.T / np.sqrt(sums[np.minimum(some + PASSAGE, len(words))] - sums[some])[:, None]
-        for p, q in zip(*np.nonzero(cosine >= LEAST_COSINE)):
-            i, a = int(space.item[q]), int(some[p])
-            if i in found and found[i][1] >= VERBATIM:
-                continue
-            item = space.texts[i]
-            near = words[max(0, a - len(item)):a + PASSAGE + len(item)]
-            share = common_words(item, near) / len(item)
-            if share >= VERBATIM or share >= PARAPHRASE and common_words(space.answers[i], near) >= ANSWER * len(space.answers[i]):
-                if i not in found or share > found[i][1]:
-                    found[i] = float(cosine[p, q]), share, a
+        nearest = cosine.argmax(0)
+        for q in np.flatnonzero(cosine[nearest, np.arange(cosine.shape[1])] >= LEAST_COSINE).tolist():
+            i, p = int(space.item[q]), int(nearest[q])
+            best[i] = max(best.get(i, (0.0, 0)), (float(cosine[p, q]), int(some[p])))
+    found = {}
+    for i, (cosine, a) in best.items():
+        item = space.texts[i]
+        near = words[max(0, a - len(item)):a + PASSAGE + len(item)]
+        if np.isin(item, near).sum() < PARAPHRASE * len(item):
+            continue
+        share = common_words(item, near) / len(item)
+        if share >= VERBATIM or share >= PARAPHRASE and common_words(space.answers[i], near) >= ANSWER * len(space.answers[i]):
+            found[i] = cosine, share, a
     return [(space.ids[i], *found[i]) for i in sorted(found)]
 
 
