@@ -26,7 +26,7 @@ from ovenlytics.sources.tables import table_path
 PASSAGE, STEP = 24, 8  # words of a document's passage, and between two passages' starts
 ITEM_STEP = 6
 LEAST_COSINE = 0.5
-LEAST_KNOWN = 0.6  # share of a passage's weight that must lie in the benchmark's vocabulary
+LEAST_KNOWN = 0.35  # share of a passage's weight that must lie in the benchmark's vocabulary
 VERBATIM, PARAPHRASE, ANSWER = 0.7, 0.5, 0.8  # least shares of words in common, in order
 DIMENSIONS = 512
 MOST_ITEMS = 200_000  # benchmark texts that every task holds
