@@ -121,16 +121,10 @@ def first_phone(compact: Column) -> Column:
 
 
 def international_phone(c) -> Column:
-    """Digits only, leading 00 dropped, the three mobile forms rewritten to 966 plus 9 digits."""
-    digits = F.regexp_replace(blank_if_null(c), r"\D+", "")
-    digits = F.when(digits.startswith("00"), F.substring(digits, 3, 1 << 20)).otherwise(digits)
-    n = F.length(digits)
-    return (
-        F.when(digits.startswith("9665") & (n >= 12), F.substring(digits, 1, 12))
-        .when(digits.startswith("05") & (n >= 10), F.concat(F.lit("966"), F.substring(digits, 2, 9)))
-        .when(digits.startswith("5") & (n >= 9), F.concat(F.lit("966"), F.substring(digits, 1, 9)))
-        .otherwise(digits)
-    )
+    """Digits only, without a leading 00; a Saudi mobile number in any of its forms becomes 966
+    and its nine digits, and other numbers stay as they are."""
+    digits = F.regexp_replace(F.regexp_replace(blank_if_null(c), "[^0-9]", ""), "^00", "")
+    return F.regexp_replace(digits, "^(?:966|0)?(5[0-9]{8})$", "966$1")
 
 
 def chat_link(intl: Column) -> Column:

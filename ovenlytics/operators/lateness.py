@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ovenlytics.config import LatenessPolicy
 from ovenlytics.functions.measures import DECIMAL, dec, rnd
 from ovenlytics.functions.schedule import minutes_between
-from ovenlytics.operators.sales import _matrix
+from ovenlytics.operators.sales import matrix
 
 LATE_STATUSES = ("critical", "medium", "minor")
 FOCUS_STATUSES = LATE_STATUSES + ("at_risk",)
@@ -188,7 +188,7 @@ def late_summary(focus: DataFrame, policy: LatenessPolicy) -> DataFrame:
 
 
 def late_branch_hour_heatmap(late: DataFrame) -> DataFrame:
-    m = _matrix(late.where(F.col("pickup_hour").isNotNull()), "branch", "pickup_hour", F.count(F.lit(1)))
+    m = matrix(late, "branch", "pickup_hour", F.count(F.lit(1)))
     return m.select("branch", "pickup_hour", F.coalesce("_v", F.lit(0)).cast("bigint").alias("late_orders")) \
         .orderBy("branch", "pickup_hour")
 

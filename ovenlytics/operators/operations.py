@@ -169,14 +169,8 @@ def top_matrix(filled: DataFrame, products: int = 10, fillings: int = 6) -> Data
     lines = filled.join(F.broadcast(top_p), "product", "left_semi")
     top_f = top_values(lines, "filling", F.sum("qty"), fillings)
     cells = lines.join(F.broadcast(top_f), "filling", "left_semi")
-    wide = cells.groupBy("product").pivot("filling").agg(F.sum("qty"))
-    wide = top_p.join(wide, "product", "left")
-    value_cols = [c for c in wide.columns if c != "product"]
-    if not value_cols:
-        return cells.select("product", "filling", dec("qty").alias("qty")).limit(0)
-    long = wide.unpivot(["product"], [F.col(f"`{c}`") for c in value_cols], "filling", "qty")
-    return long.select("product", "filling", F.coalesce(dec("qty"), F.lit(0).cast(DECIMAL)).alias("qty")) \
-        .orderBy("product", "filling")
+    return sales.matrix(cells, "product", "filling", F.sum("qty"), rows=top_p).select(
+        "product", "filling", F.coalesce(dec("_v"), F.lit(0).cast(DECIMAL)).alias("qty")).orderBy("product", "filling")
 
 
 def leaderboard(report: DataFrame, k: int, order: list[Column]) -> DataFrame:

@@ -119,46 +119,41 @@ def need_action_reasons(df: DataFrame) -> DataFrame:
             .orderBy(F.desc("lines"), F.asc("reason")))
 
 
-def _matrix(df: DataFrame, row: str, col: str, measure) -> DataFrame:
-    """Zero-filled long-form matrix over every observed row and column value.
+def matrix(df: DataFrame, row: str, col: str, measure, rows: DataFrame | None = None) -> DataFrame:
+    """Long-form matrix (row, col, ``_v``) over every row value of ``rows`` (default: of ``df``) and
+    every column value of ``df`` that is not null; cells without lines have a null ``_v``.
 
-    Built the Spark way: a pivot (Spark finds the column values itself, within
-    ``spark.sql.pivotMaxValues``) then an unpivot back to long form, so every
-    (row, column) pair appears once; the column vocabularies here are small
-    (hours, fillings).  Missing cells are null and filled by the caller.
+    Lines are aggregated first.  Each row's cells are then kept in a map, and the distinct column
+    values, one list, are looked up in it, so any text may be a value.
     """
-    wide = df.groupBy(row).pivot(col).agg(measure)
-    value_cols = [c for c in wide.columns if c != row]
-    if not value_cols:
-        return df.groupBy(row, col).agg(measure.alias("_v")).limit(0)
-    long = wide.unpivot([row], [F.col(f"`{c}`") for c in value_cols], col, "_v")
-    return long.withColumn(col, F.col(col).cast(dict(df.dtypes)[col]))
+    cells = df.where(F.col(col).isNotNull()).groupBy(row, col).agg(measure.alias("_v"))
+    maps = cells.groupBy(F.col(row).alias("_row")).agg(F.map_from_entries(F.collect_list(F.struct(col, "_v"))).alias("_cells"))
+    every = cells.agg(F.collect_set(col).alias("_values"))
+    rows = (df if rows is None else rows).select(row).distinct()
+    return (rows.join(maps, rows[row].eqNullSafe(F.col("_row")), "left").join(F.broadcast(every))
+            .select(row, F.explode("_values").alias(col), "_cells")
+            .select(row, col, F.try_element_at("_cells", F.col(col)).alias("_v")))
 
 
 def branch_hour_heatmap(active_orders: DataFrame) -> DataFrame:
     """Branch by observed pickup hour matrix of order counts, zero-filled (null hour left out)."""
-    m = _matrix(active_orders.where(F.col("pickup_hour").isNotNull()), "branch", "pickup_hour", F.count(F.lit(1)))
+    m = matrix(active_orders, "branch", "pickup_hour", F.count(F.lit(1)))
     return m.select("branch", "pickup_hour", F.coalesce("_v", F.lit(0)).cast("bigint").alias("orders")).orderBy(
         "branch", "pickup_hour")
 
 
 def branch_variety_heatmap(filled: DataFrame) -> DataFrame:
-    m = _matrix(filled, "branch", "filling", F.sum("qty"))
+    m = matrix(filled, "branch", "filling", F.sum("qty"))
     return m.select("branch", "filling", F.coalesce("_v", F.lit(0)).cast(DECIMAL).alias("qty")).orderBy(
         "branch", "filling")
 
 
 def product_variety_heatmap(filled: DataFrame) -> DataFrame:
-    m = _matrix(filled, "product", "filling", F.sum("qty"))
+    m = matrix(filled, "product", "filling", F.sum("qty"))
     return m.select("product", "filling", F.coalesce("_v", F.lit(0)).cast(DECIMAL).alias("qty")).orderBy(
         "product", "filling")
 
 
-def pivot_matrix(long_form: DataFrame, row: str, col: str, value: str, columns: list) -> DataFrame:
-    """Wide matrix from a long form with an explicit list of column values (no discovery job)."""
-    return long_form.groupBy(row).pivot(col, columns).agg(F.first(value)).fillna(0)
-
-
 # Kitchen prep totals of one branch at a time, computed for every branch at once.
 
 def branch_product_prep(main: DataFrame) -> DataFrame:
@@ -195,8 +190,7 @@ def branch_day_sales(active_items: DataFrame) -> DataFrame:
     per day adds: the undated-only contribution of every order in ``U`` (the same
     for all days), plus, for orders dated that day, the merged order minus its
     undated-only contribution.  All measures (orders, max total, add-on flag) merge
-    exactly, so the result equals the per-day rollup; the day-by-branch grid comes
-    from a pivot over the branch labels (bounded by the brand and branch lists).
+    exactly, so the result equals the per-day rollup.
     """
     k = F.struct(F.col("pickup_ts"), F.col("line_seq"))
     dated = active_items.where(F.col("pickup_date").isNotNull())
@@ -221,25 +215,13 @@ def branch_day_sales(active_items: DataFrame) -> DataFrame:
     base = u.groupBy(F.col("u_branch").alias("branch")).agg(
         F.count(F.lit(1)).alias("base_n"), F.sum("u_total").alias("base_s"),
         F.count_if("u_addons").alias("base_a"))
-    rows = deltas.unionByName(base.select(F.lit(None).cast("date").alias("pickup_date"), "branch",
-                                          F.lit(0).alias("n"), F.lit(0).cast(DECIMAL).alias("s"), F.lit(0).alias("a")))
-    wide = rows.groupBy("pickup_date").pivot("branch").agg(
-        F.struct(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("a").alias("a")))
-    branch_cols = [c for c in wide.columns if c != "pickup_date"]
-    if not branch_cols:
-        return deltas.select("pickup_date", "branch").limit(0).select(
-            "pickup_date", "branch", F.lit(0).cast("bigint").alias("orders"), F.lit(0).cast(DECIMAL).alias("sales"),
-            F.lit(0.0).alias("avg_order"), F.lit(0).cast("bigint").alias("orders_with_addons"),
-            F.lit(0.0).alias("addon_rate"))
-    long = wide.where(F.col("pickup_date").isNotNull()).unpivot(
-        ["pickup_date"], [F.col(f"`{c}`") for c in branch_cols], "branch", "m").withColumnRenamed(
-        "pickup_date", "day")
-    joined = long.join(base, "branch", "left")
-    orders_ = (F.coalesce(F.col("m.n"), F.lit(0)) + F.coalesce(F.col("base_n"), F.lit(0))).cast("bigint")
-    sales_ = F.coalesce(F.col("m.s"), F.lit(0)) + F.coalesce(F.col("base_s"), F.lit(0))
-    addons_ = (F.coalesce(F.col("m.a"), F.lit(0)) + F.coalesce(F.col("base_a"), F.lit(0))).cast("bigint")
-    out = joined.select(F.col("day").cast("date").alias("pickup_date"), "branch", orders_.alias("orders"),
-                        sales_.alias("_s"), addons_.alias("orders_with_addons")).where(F.col("orders") > 0)
+    # The undated part is one short list (a row per branch) that every day takes over.
+    undated_part = base.agg(F.collect_list(F.struct("branch", F.col("base_n").alias("n"), F.col("base_s").alias("s"),
+                                                    F.col("base_a").alias("a"))).alias("_base"))
+    every_day = dated.select("pickup_date").distinct().join(F.broadcast(undated_part)).select("pickup_date", F.inline("_base"))
+    out = deltas.unionByName(every_day).groupBy("pickup_date", "branch").agg(
+        F.sum("n").cast("bigint").alias("orders"), F.sum("s").alias("_s"),
+        F.sum("a").cast("bigint").alias("orders_with_addons")).where(F.col("orders") > 0)
     return out.select("pickup_date", "branch", "orders", dec("_s").alias("sales"),
                       ratio("_s", "orders").alias("avg_order"), "orders_with_addons",
                       pct("orders_with_addons", "orders").alias("addon_rate")).orderBy("pickup_date", "branch")

@@ -20,7 +20,7 @@ from ovenlytics.operators.orders import ActiveSets
 from ovenlytics.plans import pack, sinks
 from ovenlytics.session import scratch_path
 from ovenlytics.sources import database, sheet
-from ovenlytics.sources.tables import read_table
+from ovenlytics.sources.tables import read_table, table_state
 
 STANDARD_AS_OF = _dt.datetime(2026, 4, 1, 12, 0)
 
@@ -54,15 +54,20 @@ def cleansed(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) ->
     return cleanse.prepare_items(order_lines(spark, folder), rules)
 
 
+def _source(spark: SparkSession, folder: str, rules: Rules) -> tuple:
+    """What stored lines depend on: new lines or other rules give another value."""
+    return spark.sparkContext.applicationId, table_state(spark, folder, "order_lines"), repr(rules)
+
+
 def items(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Cleansed lines, computed once per session and folder and stored as a parquet table
-    in the shared checkpoint folder; every report scans that table.
+    """Cleansed lines, computed once per session, state of the input and rules, and stored as a
+    parquet table in the shared checkpoint folder; every report scans that table.
 
     Storing cuts the lineage (a lost executor re-reads the table, not the exports), lets
     report scans prune columns and push filters into parquet, and keeps filters on
     derived columns from being inlined into the cleansing projections.
     """
-    key = (id(spark), folder, id(rules))
+    key = _source(spark, folder, rules)
     path = _STORED.get(key)
     if path is None:
         path = scratch_path(spark, f"items-{sinks.new_run_id()}")
@@ -83,7 +88,7 @@ def active(spark: SparkSession, folder: str, spec: FilterSpec = FilterSpec(),
     them four times) shuffles the lines once, and its scans prune columns.
     """
     lines = filters.filter_items(items(spark, folder, rules), spec)
-    key = (id(spark), folder, repr(spec), id(rules))
+    key = (*_source(spark, folder, rules), repr(spec))
     path = _ROLLED.get(key)
     if path is None:
         path = scratch_path(spark, f"orders-{sinks.new_run_id()}")

@@ -43,12 +43,17 @@ def _fs(spark: SparkSession, path: str):
 
 
 def latest_run(spark: SparkSession, folder: str) -> str | None:
-    """The newest ``run=`` folder under ``folder`` (names sort by time), or None."""
+    """The newest finished ``run=`` folder under ``folder`` (names sort by time), or None.
+
+    A run is finished once Spark has marked its table, or the manifest written last, as complete."""
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return None
-    runs = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("run="))
-    return f"{folder.rstrip('/')}/{runs[-1]}" if runs else None
+    for name in sorted((s.getPath().getName() for s in fs.listStatus(p)), reverse=True):
+        run = f"{folder.rstrip('/')}/{name}"
+        if name.startswith("run=") and any(fs.exists(_fs(spark, f"{run}/{mark}")[1]) for mark in ("_SUCCESS", "_manifest/_SUCCESS")):
+            return run
+    return None
 
 
 def _prepare(df: DataFrame, fmt: str) -> DataFrame:

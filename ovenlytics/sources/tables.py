@@ -11,6 +11,17 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def table_state(spark: SparkSession, folder: str, name: str) -> tuple:
+    """Names, sizes and times of a table's files; it differs once the table has changed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; filters and projections push into the scan.
 
