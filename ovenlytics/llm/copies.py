@@ -21,14 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenlytics.llm.tables import column, stored
+from ovenlytics.llm.tables import column, release_shuffles, stored
 from ovenlytics.llm.words import mix, shingles_of, words_of
 from ovenlytics.sources.tables import table_path
 
 SIMILAR = (4, 5)  # the least similarity, as a fraction
 COMMON_SHINGLES = 100_000  # frequent shingles known to all tasks; they only decide the order
 GROUP_SHINGLES = 2_000_000  # shingles compared in one task at once
-SHINGLE_BYTES = 6  # of each hash that sets are compared by
+SHINGLE_BYTES = 5  # of each hash that sets are compared by
 BROADCAST_ROWS = 2_000_000  # ids of 8 bytes that are sent to all executors rather than shuffled
 
 
@@ -215,6 +215,8 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     groups = stored(points.join(shared, "point").select("leader", "doc_id").distinct().join(
         first.select(F.col("first").alias("doc_id"), "n"), "doc_id"), "copy-groups")
 
+    release_shuffles(docs.sparkSession)
+
     # A set stays in a group if another one there has a fitting size.  Sizes within one step of this
     # scale may fit; each group has a few dozen steps at most.
     step = F.floor(F.log("n") / math.log(SIMILAR[1] / SIMILAR[0]))
