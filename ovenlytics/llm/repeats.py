@@ -24,9 +24,9 @@ from ovenlytics.llm.words import mix, text_bytes
 from ovenlytics.sources.tables import table_path
 
 LENGTH = 200  # bytes of a string that counts as repeated
-ANCHOR = 32  # bytes of the strings by whose hashes parts are filed; a power of two
+ANCHOR = 64  # bytes of the strings by whose hashes parts are filed; a power of two
 WINDOWS = LENGTH - ANCHOR + 1  # anchors in a string, and the most strings in a part
-STRETCH = 1 << 20  # bytes hashed at once
+STRETCH = 1 << 17  # bytes hashed at once; small enough for a processor cache
 BLOCK_BYTES = 1 << 19  # of parts whose suffixes are ordered together
 CROWD = 20_000  # parts under one hash beyond which their strings are filed singly
 END = 255  # stands for "no byte before this suffix"; never part of UTF-8
@@ -91,7 +91,7 @@ def _lowest(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
         return np.zeros(0, values.dtype)
     by = np.argsort(starts, kind="stable")
     out = np.empty(len(starts), values.dtype)
-    out[by] = np.minimum.reduceat(np.append(values, 0).astype(values.dtype), np.column_stack([starts[by], ends[by]]).ravel())[::2]
+    out[by] = np.minimum.reduceat(np.append(values, values[:1]), np.column_stack([starts[by], ends[by]]).ravel())[::2]
     return out
 
 
@@ -102,20 +102,24 @@ def repeated_starts(data: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np
     texts = len(ends)
     before = np.full(texts, END, np.uint8)  # the byte in front of each suffix, in the suffixes' order
     shared = np.zeros(texts, np.uint8)  # common prefix with the suffix in front, LENGTH at most
+    counts = np.zeros(257, np.int64)  # suffixes by their first byte
     live, at = np.arange(texts), np.arange(texts)  # unfinished texts, and where their latest suffixes stand
     for size in range(1, int(sizes.max(initial=0)) + 1):
         unfinished = sizes[live] >= size
         live, at = live[unfinished], at[unfinished]
-        before[at] = data[ends[live] - size]
+        symbols = data[ends[live] - size].astype(np.int64)
+        by = np.lexsort((at, symbols))
+        live, at, symbols = live[by], at[by], symbols[by]
+        before[at] = symbols
+        counts += np.bincount(symbols, minlength=257)
 
         # Longer suffixes are ordered by their first byte, then as the suffixes behind it.
         order = np.argsort(before, kind="stable")
-        latest = np.zeros(len(before), bool)
-        latest[at] = True
-        rank = np.flatnonzero(latest[order])
-        here = order[rank]
-        by = np.argsort(at)
-        live = live[by][np.searchsorted(at[by], here)]
+        files = np.cumsum(counts) - counts  # where suffixes with each first byte begin
+        borders = np.flatnonzero(np.diff(symbols, prepend=END, append=END))
+        rank = np.concatenate([files[symbols[a]] + np.searchsorted(order[files[symbols[a]]:files[symbols[a] + 1]], at[a:b])
+                               for a, b in zip(borders[:-1], borders[1:])])
+        here = at
 
         front, behind = np.zeros(len(rank), np.uint8), np.zeros(len(rank), np.uint8)
         known = len(before) - texts + len(rank)
