@@ -6,7 +6,9 @@ prefixes of neighbouring suffixes.  Whole documents would need as many rounds as
 has bytes, so texts are first cut into parts of at most ``LENGTH + WINDOWS - 1`` bytes.  A 200-byte
 string is filed under the smallest hash of the ``ANCHOR``-byte strings in it, and a part is a run
 of strings filed under one hash.  Equal strings are thus filed together, wherever they stand, and
-only files with different parts need the construction.  Parts are named by 64-bit hashes.
+only files with different parts need the construction.  Where very many parts share a file, their
+strings are counted one by one instead, so no file outgrows a task.  Parts and such single strings
+are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
