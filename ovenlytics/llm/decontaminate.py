@@ -28,7 +28,7 @@ ITEM_STEP = 6
 LEAST_COSINE = 0.5
 LEAST_KNOWN = 0.35  # share of a passage's weight that must lie in the benchmark's vocabulary
 VERBATIM, PARAPHRASE, ANSWER = 0.7, 0.5, 0.8  # least shares of words in common, in order
-DIMENSIONS = 512
+LEAST_KEPT = 0.9  # share of every benchmark passage's weight that the space's axes keep
 MOST_ITEMS = 200_000  # benchmark texts that every task holds
 
 
@@ -37,8 +37,7 @@ class Space(NamedTuple):
 
     vocabulary: np.ndarray  # sorted word hashes of the benchmark
     weight: np.ndarray  # inverse frequency of each; one more for all other words
-    axes: np.ndarray  # vocabulary x dimensions
-    passages: np.ndarray  # benchmark passages in that space, scaled to length 1 before projection
+    adds: np.ndarray  # vocabulary x benchmark passages: what a word adds to a passage's product with each, in that space
     item: np.ndarray  # row of each passage's benchmark text
     texts: list[np.ndarray]  # word hashes of the benchmark texts
     answers: list[np.ndarray]
@@ -80,17 +79,6 @@ def word_counts(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return out
 
 
-def _vectors(index: np.ndarray, starts: np.ndarray, size: int, weight: np.ndarray, axes: np.ndarray) -> np.ndarray:
-    """Weighted words of passages, projected on ``axes``; words outside the vocabulary have none."""
-    out = np.zeros((len(starts), axes.shape[1]), np.float32)
-    for k in range(size):
-        at = np.minimum(starts + k, len(index) - 1)
-        word = np.where(starts + k < len(index), index[at], len(axes))
-        known = word < len(axes)
-        out[known] += weight[word[known], None].astype(np.float32) * axes[word[known]]
-    return out
-
-
 def principal_axes(passages: DataFrame, weight: np.ndarray, dimensions: int, rounds: int = 2) -> np.ndarray:
     """Leading right singular vectors of the TF-IDF matrix whose rows are ``passages`` (words:
     array of vocabulary places), by randomised subspace iteration.
@@ -124,7 +112,21 @@ def principal_axes(passages: DataFrame, weight: np.ndarray, dimensions: int, rou
                 add, "word long, product binary").collect():
             product[r["word"]] = np.frombuffer(r["product"], "<f8")
         axes = np.linalg.qr(product)[0]
-    return axes.astype(np.float32)
+    return axes
+
+
+def products_in_space(passages: list[np.ndarray], weight: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """What each word of the vocabulary adds to a text's product with every passage, both projected
+    on as many leading axes as keep ``LEAST_KEPT`` of each passage's weight."""
+    matrix = np.zeros((len(passages), len(axes)))
+    for row, words in zip(matrix, passages):
+        np.add.at(row, words, weight[words])
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    latent = matrix @ axes
+    turn = np.linalg.svd(latent, full_matrices=False)[2].T  # puts the axes in order
+    latent = latent @ turn
+    enough = 1 + int(np.argmax(np.append(np.cumsum(latent ** 2, axis=1).min(0)[:-1] >= LEAST_KEPT, True)))
+    return (weight[:-1, None] * (axes @ turn[:, :enough] @ latent[:, :enough].T)).astype(np.float32)
 
 
 def learn_space(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Space | None:
@@ -148,44 +150,70 @@ def learn_space(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Sp
     for i, words in enumerate(texts):
         index = _index(words, vocabulary)
         for a in range(0, max(1, len(index) - PASSAGE + ITEM_STEP), ITEM_STEP):
-            passages.append(index[a:a + PASSAGE].tolist())
+            passages.append(index[a:a + PASSAGE])
             item.append(i)
-    rows = docs.sparkSession.createDataFrame([(p,) for p in passages], "words array<int>")
-    axes = principal_axes(rows, weight, min(DIMENSIONS, len(passages)))
-    latent = np.stack([weight[p] @ axes[p] / np.linalg.norm(weight[p]) for p in passages]).astype(np.float32)
-    return Space(vocabulary, weight, axes, latent, np.array(item), texts, answers, [r["item_id"] for r in items])
+    rows = docs.sparkSession.createDataFrame([(p.tolist(),) for p in passages], "words array<int>")
+    adds = products_in_space(passages, weight, principal_axes(rows, weight, len(passages)))
+    return Space(vocabulary, weight, adds, np.array(item), texts, answers, [r["item_id"] for r in items])
 
 
-def matches(words: np.ndarray, space: Space) -> list[tuple[int, float, float, int]]:
-    """Benchmark texts found in one text: id, best cosine, share of common words, first word."""
+def candidates(words: np.ndarray, first: np.ndarray, space: Space) -> list[np.ndarray]:
+    """Passages of many texts (see ``words_of``) that are near a benchmark text: text, benchmark
+    text, first word (counted within the text) and cosine, in this order."""
     index = _index(words, space.vocabulary)
-    own = space.weight[index] ** 2
-    inside = np.where(index < len(space.vocabulary), own, 0)
-    starts = np.arange(0, max(1, len(words) - PASSAGE + STEP), STEP)
-    ends = np.minimum(starts + PASSAGE, len(words))
-    sums, known = np.append(0, np.cumsum(own)), np.append(0, np.cumsum(inside))
-    norm = sums[ends] - sums[starts]
-    # Few passages of other texts consist of the benchmark's words; only those that do are projected.
-    starts = starts[(known[ends] - known[starts]) >= LEAST_KNOWN * norm]
-    best: dict[int, tuple[float, int]] = {}  # of each benchmark text, the passage nearest to it
-    for at in range(0, len(starts), 4096):
-        some = starts[at:at + 4096]
-        vectors = _vectors(index, some, PASSAGE, space.weight, space.axes)
-        cosine = vectors @ space.passages.T / np.sqrt(sums[np.minimum(some + PASSAGE, len(words))] - sums[some])[:, None]
-        nearest = cosine.argmax(0)
-        for q in np.flatnonzero(cosine[nearest, np.arange(cosine.shape[1])] >= LEAST_COSINE).tolist():
-            i, p = int(space.item[q]), int(nearest[q])
-            best[i] = max(best.get(i, (0.0, 0)), (float(cosine[p, q]), int(some[p])))
-    found = {}
-    for i, (cosine, a) in best.items():
-        item = space.texts[i]
-        near = words[max(0, a - len(item)):a + PASSAGE + len(item)]
-        if np.isin(item, near).sum() < PARAPHRASE * len(item):
-            continue
-        share = common_words(item, near) / len(item)
-        if share >= VERBATIM or share >= PARAPHRASE and common_words(space.answers[i], near) >= ANSWER * len(space.answers[i]):
-            found[i] = cosine, share, a
-    return [(space.ids[i], *found[i]) for i in sorted(found)]
+    length = np.diff(first)
+    n = np.where(length > 0, (np.maximum(1, length - PASSAGE + STEP) + STEP - 1) // STEP, 0)
+    text = np.repeat(np.arange(len(n)), n)
+    starts = first[text] + STEP * (np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n))
+    ends = np.minimum(starts + PASSAGE, first[text + 1])
+    own, known = (np.append(0, np.cumsum(v[index])) for v in (space.weight ** 2, np.append(space.weight[:-1] ** 2, 0)))
+    norm = own[ends] - own[starts]
+    # Few passages of other texts consist of the benchmark's words; only those that do are compared.
+    some = np.flatnonzero(known[ends] - known[starts] >= LEAST_KNOWN * norm)
+    found = []
+    for at in range(0, len(some), 256):
+        part = some[at:at + 256]
+        product = np.zeros((len(part), space.adds.shape[1]), np.float32)
+        for k in range(PASSAGE):
+            word = index[np.minimum(starts[part] + k, len(index) - 1)]
+            inside = np.flatnonzero((starts[part] + k < ends[part]) & (word < len(space.adds)))
+            product[inside] += space.adds[word[inside]]
+        product /= np.sqrt(norm[part])[:, None].astype(np.float32)
+        p, q = np.nonzero(product >= LEAST_COSINE)
+        found.append((text[part[p]], space.item[q], (starts - first[text])[part[p]], product[p, q]))
+    if not found:
+        return [np.zeros(0, int)] * 4
+    columns = [np.concatenate(c) for c in zip(*found)]
+    order = np.lexsort(columns[::-1])
+    return [c[order] for c in columns]
+
+
+def confirmed(words: np.ndarray, starts: np.ndarray, cosines: np.ndarray, space: Space, i: int) -> tuple[float, float, int] | None:
+    """Cosine, share of common words and first word of the passage that holds benchmark text ``i``."""
+    item = space.texts[i]
+    best = cosines.argmax()
+    a = int(starts[best])
+    near = words[max(0, a - len(item)):a + PASSAGE + len(item)]
+    if np.isin(item, near).sum() < PARAPHRASE * len(item):
+        return None
+    share = common_words(item, near) / len(item)
+    if share >= VERBATIM or share >= PARAPHRASE and common_words(space.answers[i], near) >= ANSWER * len(space.answers[i]):
+        return float(cosines[best]), share, a
+    return None
+
+
+def matches(words: np.ndarray, first: np.ndarray, space: Space) -> list[list[tuple[int, float, float, int]]]:
+    """Benchmark texts found in each of many texts: id, cosine, share of common words, first word."""
+    out: list[list] = [[] for _ in first[1:]]
+    text, item, start, cosine = candidates(words, first, space)
+    borders = np.flatnonzero((np.diff(text) != 0) | (np.diff(item) != 0)) + 1
+    for a, b in zip([0, *borders], [*borders, len(text)]):
+        if b > a:
+            t, i = int(text[a]), int(item[a])
+            hit = confirmed(words[first[t]:first[t + 1]], start[a:b], cosine[a:b], space, i)
+            if hit:
+                out[t].append((space.ids[i], *hit))
+    return out
 
 
 def _task(space: Space, found) -> callable:
@@ -194,7 +222,7 @@ def _task(space: Space, found) -> callable:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 words, first = words_of(part.column(part.num_columns - 1))
-                yield from found(part, [matches(words[a:b], space) if b > a else [] for a, b in zip(first[:-1], first[1:])])
+                yield from found(part, matches(words, first, space))
     return run
 
 

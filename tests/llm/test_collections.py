@@ -74,6 +74,21 @@ def test_benchmark_texts_are_found_and_others_left(spark):
     assert decontaminate.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def _verbatim_copies_found(spark, n):
+    """Which of ``n`` made-up benchmark texts are found in documents that hold them unedited."""
+    pick = random.Random(8)
+    vocabulary = [f"v{i}" for i in range(5000)]
+    text = lambda n: " ".join(pick.choices(vocabulary, k=n))
+    items = [(i, text(pick.choice([16, 24, 40]))) for i in range(n)]
+    rows = [(i, text(pick.randrange(60)) + " " + t + " " + text(60)) for i, t in items]
+    docs, benchmark = (spark.createDataFrame(r, s) for r, s in ((rows, "doc_id long, text string"), (items, "item_id long, text string")))
+    return {(r["doc_id"], r["item_id"]) for r in decontaminate.benchmark_matches(docs, benchmark).collect()}
+
+
+def test_every_verbatim_copy_is_found(spark):
+    assert _verbatim_copies_found(spark, 500) == {(i, i) for i in range(500)}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     pick = np.random.default_rng(2)
     for _ in range(200):
