@@ -189,16 +189,25 @@ def candidates(words: np.ndarray, first: np.ndarray, space: Space) -> list[np.nd
 
 
 def confirmed(words: np.ndarray, starts: np.ndarray, cosines: np.ndarray, space: Space, i: int) -> tuple[float, float, int] | None:
-    """Cosine, share of common words and first word of the passage that holds benchmark text ``i``."""
-    item = space.texts[i]
-    best = cosines.argmax()
-    a = int(starts[best])
-    near = words[max(0, a - len(item)):a + PASSAGE + len(item)]
-    if np.isin(item, near).sum() < PARAPHRASE * len(item):
-        return None
-    share = common_words(item, near) / len(item)
-    if share >= VERBATIM or share >= PARAPHRASE and common_words(space.answers[i], near) >= ANSWER * len(space.answers[i]):
-        return float(cosines[best]), share, a
+    """Cosine, share of common words and first word of the passage that holds benchmark text ``i``.
+
+    Every passage is looked at, the nearest first, until one is confirmed.  Passages that start
+    within half the text's length of each other are looked at together.
+    """
+    item, answer = space.texts[i], space.answers[i]
+    listed = item.tolist()
+    groups, a = [], 0
+    while a < len(starts):
+        b = int(np.searchsorted(starts, starts[a] + len(item) // 2, "right"))
+        groups.append((a + int(cosines[a:b].argmax()), int(starts[a]), int(starts[b - 1])))
+        a = b
+    for best, low, high in sorted(groups, key=lambda g: -cosines[g[0]]):
+        near = words[max(0, low - len(item)):high + PASSAGE + len(item)]
+        if sum(map(set(near.tolist()).__contains__, listed)) < PARAPHRASE * len(item):
+            continue
+        share = common_words(item, near) / len(item)
+        if share >= VERBATIM or share >= PARAPHRASE and common_words(answer, near) >= ANSWER * len(answer):
+            return float(cosines[best]), share, int(starts[best])
     return None
 
 

@@ -89,6 +89,18 @@ def test_every_verbatim_copy_is_found(spark):
     assert _verbatim_copies_found(spark, 500) == {(i, i) for i in range(500)}
 
 
+def test_an_edited_copy_is_found_behind_an_exact_quote(spark):
+    pick = random.Random(9)
+    text = lambda n: [f"v{pick.randrange(3000)}" for _ in range(n)]
+    item = text(60)
+    edited = [w if k % 5 else "edited" for k, w in enumerate(item)]
+    quote = item[:28]  # less than half of the text
+    rows = [(1, " ".join(text(50) + quote + text(300) + edited + text(50))), (2, " ".join(text(50) + quote + text(300)))]
+    docs, benchmark = (spark.createDataFrame(r, s) for r, s in (
+        (rows, "doc_id long, text string"), ([(7, " ".join(item))], "item_id long, text string")))
+    assert [(r["doc_id"], r["item_id"]) for r in decontaminate.benchmark_matches(docs, benchmark).collect()] == [(1, 7)]
+
+
 def test_common_words_is_the_longest_common_subsequence():
     pick = np.random.default_rng(2)
     for _ in range(200):
