@@ -23,10 +23,9 @@ from ovenlytics.llm.tables import column, free_name
 from ovenlytics.llm.words import words_of
 from ovenlytics.sources.tables import table_path
 
-PASSAGE, STEP = 24, 8  # words of a document's passage, and between two passages' starts
+PASSAGE, STEP = 24, 8  # words of a document's passage, and between two passages' starts; three steps make a passage
 ITEM_STEP = 6
-LEAST_COSINE = 0.5
-LEAST_KNOWN = 0.35  # share of a passage's weight that must lie in the benchmark's vocabulary
+LEAST_COSINE = 0.4
 VERBATIM, PARAPHRASE, ANSWER = 0.7, 0.5, 0.8  # least shares of words in common, in order
 LEAST_KEPT = 0.9  # share of every benchmark passage's weight that the space's axes keep
 MOST_ITEMS = 200_000  # benchmark texts that every task holds
@@ -160,27 +159,34 @@ def learn_space(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Sp
 def candidates(words: np.ndarray, first: np.ndarray, space: Space) -> list[np.ndarray]:
     """Passages of many texts (see ``words_of``) that are near a benchmark text: text, benchmark
     text, first word (counted within the text) and cosine, in this order."""
-    index = _index(words, space.vocabulary)
+    outside = len(space.vocabulary)
     length = np.diff(first)
-    n = np.where(length > 0, (np.maximum(1, length - PASSAGE + STEP) + STEP - 1) // STEP, 0)
+    n = np.where(length > 0, np.maximum(PASSAGE // STEP, -(-length // STEP)), 0)  # pieces of STEP words
+    opens = np.cumsum(n) - n
+    pieces = np.full(n.sum() * STEP, outside + 1)  # no word at all
+    pieces[np.arange(len(words)) + np.repeat(opens * STEP - first[:-1], length)] = _index(words, space.vocabulary)
+    pieces = pieces.reshape(-1, STEP)
+
     text = np.repeat(np.arange(len(n)), n)
-    starts = first[text] + STEP * (np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n))
-    ends = np.minimum(starts + PASSAGE, first[text + 1])
-    own, known = (np.append(0, np.cumsum(v[index])) for v in (space.weight ** 2, np.append(space.weight[:-1] ** 2, 0)))
-    norm = own[ends] - own[starts]
-    # Few passages of other texts consist of the benchmark's words; only those that do are compared.
-    some = np.flatnonzero(known[ends] - known[starts] >= LEAST_KNOWN * norm)
+    starts = np.flatnonzero(np.arange(len(text)) + PASSAGE // STEP <= (opens + n)[text])
+    norm, most = (sum(v[pieces].sum(1)[starts + k] for k in range(PASSAGE // STEP)) for v in (
+        np.append(space.weight ** 2, 0), np.append(np.maximum(space.adds.max(1), 0).astype(float), [0, 0])))
+    norm = np.sqrt(norm)
+    # Only passages whose words could add up to the least cosine are compared; this loses none.
+    some = most >= (LEAST_COSINE - 1e-4) * norm
+    starts, norm = starts[some], norm[some].astype(np.float32)
     found = []
-    for at in range(0, len(some), 256):
-        part = some[at:at + 256]
-        product = np.zeros((len(part), space.adds.shape[1]), np.float32)
-        for k in range(PASSAGE):
-            word = index[np.minimum(starts[part] + k, len(index) - 1)]
-            inside = np.flatnonzero((starts[part] + k < ends[part]) & (word < len(space.adds)))
-            product[inside] += space.adds[word[inside]]
-        product /= np.sqrt(norm[part])[:, None].astype(np.float32)
-        p, q = np.nonzero(product >= LEAST_COSINE)
-        found.append((text[part[p]], space.item[q], (starts - first[text])[part[p]], product[p, q]))
+    for at in range(0, len(starts), 256):
+        part = starts[at:at + 256]
+        own = np.unique(part[:, None] + np.arange(PASSAGE // STEP))
+        sums = np.zeros((len(own), space.adds.shape[1]), np.float32)
+        for word in pieces[own].T:
+            inside = np.flatnonzero(word < outside)
+            sums[inside] += space.adds[word[inside]]
+        place = np.searchsorted(own, part)
+        cosine = sum(sums[place + k] for k in range(PASSAGE // STEP)) / norm[at:at + 256, None]
+        p, q = np.nonzero(cosine >= LEAST_COSINE)
+        found.append((text[part[p]], space.item[q], STEP * (part - opens[text[part]])[p], cosine[p, q]))
     if not found:
         return [np.zeros(0, int)] * 4
     columns = [np.concatenate(c) for c in zip(*found)]

@@ -101,6 +101,25 @@ def test_an_edited_copy_is_found_behind_an_exact_quote(spark):
     assert [(r["doc_id"], r["item_id"]) for r in decontaminate.benchmark_matches(docs, benchmark).collect()] == [(1, 7)]
 
 
+def test_passages_near_a_benchmark_text_match_brute_force():
+    pick = np.random.default_rng(5)
+    passages = [pick.integers(0, 60, 24) for _ in range(30)]
+    weight = pick.uniform(1, 6, 61)
+    adds = decontaminate.products_in_space(passages, weight, np.eye(60))
+    space = decontaminate.Space(np.arange(60, dtype=np.uint64), weight, adds, np.arange(30), [], [], [])
+    texts = [pick.integers(0, 240, n).astype(np.uint64) for n in (0, 1, 7, 24, 25, 300, 0, 90)]
+    texts += [np.where(pick.random(24) < 0.35, p, 100).astype(np.uint64) for p in passages]
+    expected = set()
+    for t, words in enumerate(texts):
+        for a in range(0, max(1, len(words) - 16) if len(words) else 0, 8):
+            index = np.minimum(words[a:a + 24], 60).astype(int)
+            cosine = adds[index[index < 60]].sum(0) / np.sqrt((weight[index] ** 2).sum())
+            expected |= {(t, int(q), a) for q in np.flatnonzero(cosine >= 0.4)}
+    first = np.cumsum([0, *map(len, texts)])
+    text, item, start, _ = decontaminate.candidates(np.concatenate(texts), first, space)
+    assert expected and set(zip(text.tolist(), item.tolist(), start.tolist())) == expected
+
+
 def test_common_words_is_the_longest_common_subsequence():
     pick = np.random.default_rng(2)
     for _ in range(200):
