@@ -1,6 +1,7 @@
 """Benchmark passages in training documents, found by latent semantic retrieval.
 
-Benchmark texts are cut into overlapping passages, weighted by TF-IDF with word counts of the
+Benchmark texts are stored and searched in blocks, so a benchmark may have any number of texts.
+Those of a block are cut into overlapping passages, weighted by TF-IDF with word counts of the
 whole corpus, and a distributed randomised singular value decomposition gives the space they
 span.  Passages of all documents are compared with them by cosine in that space.  Each candidate
 is then checked word by word: by its longest common subsequence with the benchmark text, and, for
@@ -9,7 +10,9 @@ looser wording, by whether the text's closing sentence (its answer) is there as
 
 from __future__ import annotations
 
+import math
 import re
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenlytics.llm.tables import column, free_name
+from ovenlytics.llm.tables import column, free_name, release_shuffles, stored, with_row_key
 from ovenlytics.llm.words import words_of
+from ovenlytics.session import scratch_path
 from ovenlytics.sources.tables import table_path
 
 PASSAGE, STEP = 24, 8  # words of a document's passage, and between two passages' starts; three steps make a passage
@@ -28,7 +32,7 @@ ITEM_STEP = 6
 LEAST_COSINE = 0.4
 VERBATIM, PARAPHRASE, ANSWER = 0.7, 0.5, 0.8  # least shares of words in common, in order
 LEAST_KEPT = 0.9  # share of every benchmark passage's weight that the space's axes keep
-MOST_ITEMS = 200_000  # benchmark texts that every task holds
+BLOCK_PASSAGES = 1000  # benchmark passages that share a space, on average; tasks hold one space at a time
 
 
 class Space(NamedTuple):
@@ -103,11 +107,13 @@ def principal_axes(passages: DataFrame, weight: np.ndarray, dimensions: int, rou
                 [v.astype("<f8").tobytes() for v in total.values()], pa.binary())], ["word", "product"])
 
         def add(group: pd.DataFrame) -> pd.DataFrame:
-            total = np.sum([np.frombuffer(p, "<f8") for p in group["product"]], axis=0)
-            return pd.DataFrame({"word": group["word"].iloc[:1], "product": [total.tobytes()]})
+            total: dict[int, np.ndarray] = {}
+            for w, p in zip(group["word"], group["product"]):
+                total[w] = total.get(w, 0) + np.frombuffer(p, "<f8")
+            return pd.DataFrame({"word": list(total), "product": [v.tobytes() for v in total.values()]})
 
         product = np.zeros_like(axes)
-        for r in passages.mapInArrow(multiply, "word long, product binary").groupBy("word").applyInPandas(
+        for r in passages.mapInArrow(multiply, "word long, product binary").groupBy(F.col("word") % 64).applyInPandas(
                 add, "word long, product binary").collect():
             product[r["word"]] = np.frombuffer(r["product"], "<f8")
         axes = np.linalg.qr(product)[0]
@@ -128,18 +134,29 @@ def products_in_space(passages: list[np.ndarray], weight: np.ndarray, axes: np.n
     return (weight[:-1, None] * (axes @ turn[:, :enough] @ latent[:, :enough].T)).astype(np.float32)
 
 
-def learn_space(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Space | None:
-    """The latent space of the benchmark's passages; None for a benchmark without words."""
-    items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").orderBy("item_id", "text").limit(
-        MOST_ITEMS + 1).collect()
-    if len(items) > MOST_ITEMS:
-        raise ValueError(f"a benchmark may hold {MOST_ITEMS} texts; split this one")
-    items = [r for r in items if r["text"].strip(" \t\n\v\f\r")]
+def benchmark_blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """The benchmark's texts as word hashes (item_id, words, answer), stored and dealt into blocks of
+    about ``BLOCK_PASSAGES`` passages; texts without words are left out."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answers = [re.split(r"(?<=[.!?])\s+", t.strip())[-1] for t in batch.column(1).to_pylist()]
+            hashed = [[w[a:b].tobytes() for a, b in zip(f[:-1], f[1:])] for w, f in map(words_of, (batch.column(1), pa.array(answers, pa.string())))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(h, pa.binary()) for h in hashed)], ["item_id", "words", "answer"])
+
+    texts = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null and text is not null")
+    table = stored(texts.mapInArrow(describe, "item_id long, words binary, answer binary").where("length(words) > 0")
+                   .withColumn("row", F.monotonically_increasing_id()), "benchmark-texts")
+    passages = F.greatest(F.lit(1), F.ceil((F.length("words") / 8 - PASSAGE + ITEM_STEP) / ITEM_STEP))
+    n = math.ceil((table.agg(F.sum(passages)).first()[0] or 0) / BLOCK_PASSAGES)
+    return [table.where(F.pmod(F.xxhash64("row"), F.lit(n)) == i) for i in range(n)]
+
+
+def learn_space(docs: DataFrame, block: DataFrame, text: str = "text") -> Space | None:
+    """The latent space of the passages of one of the ``benchmark_blocks``; None for an empty one."""
+    items = block.orderBy("item_id", "row").collect()
     if not items:
         return None
-    hashed = lambda texts: (lambda w, f: [w[a:b] for a, b in zip(f[:-1], f[1:])])(*words_of(pa.array(texts, pa.string())))
-    texts = hashed([r["text"] for r in items])
-    answers = hashed([re.split(r"(?<=[.!?])\s+", r["text"].strip())[-1] for r in items])
+    texts, answers = ([np.frombuffer(r[c], np.uint64) for r in items] for c in ("words", "answer"))
     vocabulary = np.unique(np.concatenate(texts))
     counts = word_counts(docs.select(column(text).cast("string").alias("text")), vocabulary)
     weight = np.log(1 + counts.sum() / (1 + counts))
@@ -152,7 +169,8 @@ def learn_space(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Sp
             passages.append(index[a:a + PASSAGE])
             item.append(i)
     rows = docs.sparkSession.createDataFrame([(p.tolist(),) for p in passages], "words array<int>")
-    adds = products_in_space(passages, weight, principal_axes(rows, weight, len(passages)))
+    # With an axis for each passage, one round spans them all.
+    adds = products_in_space(passages, weight, principal_axes(rows, weight, len(passages), rounds=1))
     return Space(vocabulary, weight, adds, np.array(item), texts, answers, [r["item_id"] for r in items])
 
 
@@ -249,10 +267,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
     Whole texts are searched.  Null, empty and unrelated texts have no rows; repeated documents
     have theirs repeated.
     """
-    space = learn_space(docs, benchmark, text)
     schema = "doc_id long, item_id long, cosine double, common double, first_word long"
-    if space is None:
-        return docs.sparkSession.createDataFrame([], schema)
 
     def found(part, hits):
         rows = [(i, *h) for i, own in zip(part.column(0).to_pylist(), hits) for h in own]
@@ -260,21 +275,36 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                 pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()))], ["doc_id", "item_id", "cosine", "common", "first_word"])
 
-    return docs.select(column(doc_id).cast("long").alias("doc_id"), column(text).cast("string").alias("text")).mapInArrow(
-        _task(space, found), schema)
+    rows = docs.select(column(doc_id).cast("long").alias("doc_id"), column(text).cast("string").alias("text"))
+    spark, blocks = docs.sparkSession, benchmark_blocks(benchmark)
+    path = scratch_path(spark, f"benchmark-matches-{uuid.uuid4().hex}")
+    spark.createDataFrame([], schema).write.parquet(path)
+    for block in blocks:
+        space = learn_space(docs, block, text)
+        if space is not None:
+            part = rows.mapInArrow(_task(space, found), schema)
+            if len(blocks) == 1:
+                return part
+            part.write.mode("append").parquet(path)
+            del part, space
+            release_shuffles(spark)
+    return spark.read.schema(schema).parquet(path)
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` in whose texts no benchmark text was found, all columns unchanged."""
-    space = learn_space(docs, benchmark, text)
-    if space is None:
-        return docs
-    rows = docs.select(*[column(c) for c in docs.columns], column(text).cast("string").alias(free_name(docs.columns)))
-
-    def clean(part, hits):
-        yield part.select(list(range(part.num_columns - 1))).filter(pa.array([not h for h in hits]))
-
-    return rows.mapInArrow(_task(space, clean), docs.schema)
+    blocks = benchmark_blocks(benchmark)
+    if len(blocks) == 1:  # one look at each row settles it
+        space = learn_space(docs, blocks[0], text)
+        rows = docs.select(*[column(c) for c in docs.columns], column(text).cast("string").alias(free_name(docs.columns)))
+
+        def clean(part, hits):
+            yield part.select(list(range(part.num_columns - 1))).filter(pa.array([not h for h in hits]))
+
+        return rows.mapInArrow(_task(space, clean), docs.schema)
+    rows, key = with_row_key(docs)
+    found = stored(benchmark_matches(rows, benchmark, key, text).select(F.col("doc_id").alias("found")).distinct(), "benchmark-documents")
+    return rows.join(found, column(key) == F.col("found"), "left_anti").drop(key)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` stored with one more column that numbers its rows, and that column's name.  Stored,
+    the numbers stay the same however often the rows are read."""
+    key = free_name(df.columns)
+    return stored(df.withColumn(key, F.monotonically_increasing_id()), "numbered-rows"), key
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the files of finished shuffles.  It does so when the driver's garbage
     collector finds them unused, which may take long in a job of many steps."""

@@ -86,7 +86,17 @@ def _verbatim_copies_found(spark, n):
 
 
 def test_every_verbatim_copy_is_found(spark):
-    assert _verbatim_copies_found(spark, 500) == {(i, i) for i in range(500)}
+    assert _verbatim_copies_found(spark, 3000) == {(i, i) for i in range(3000)}
+
+
+def test_a_benchmark_is_searched_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_PASSAGES", 2)
+    items = [(i, " ".join(f"v{i}-{k}" for k in range(20))) for i in range(6)]
+    rows = [(i, "before " + t + " after") for i, t in items] * 2 + [(None, items[0][1]), (None, "clean"), (9, None)]
+    docs, benchmark = (spark.createDataFrame(r, s) for r, s in ((rows, "doc_id long, text string"), (items, "item_id long, text string")))
+    found = sorted((r["doc_id"], r["item_id"]) for r in decontaminate.benchmark_matches(docs.where("doc_id is not null"), benchmark).collect())
+    assert found == sorted([(i, i) for i in range(6)] * 2)
+    assert {tuple(r) for r in decontaminate.without_benchmark(docs, benchmark).collect()} == {(None, "clean"), (9, None)}
 
 
 def test_an_edited_copy_is_found_behind_an_exact_quote(spark):
