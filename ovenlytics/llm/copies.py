@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenlytics.llm.tables import column, release_shuffles, stored
+from ovenlytics.llm.tables import column, release_shuffles, stored, with_row_key
 from ovenlytics.llm.words import mix, shingles_of, words_of
 from ovenlytics.sources.tables import table_path
 
@@ -260,10 +260,15 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near-copies: the one with the smallest id.
-    Rows without an id stay; of rows that repeat an id all stay or go."""
-    found = near_copies(docs, doc_id, text).where("doc_id != component_id").select(F.col("doc_id").alias("copied")).distinct()
-    return docs.join(_sent_if_small(stored(found, "copied-documents")), column(doc_id) == F.col("copied"), "left_anti")
+    """``docs`` with one row of each group of near-copies: the one with the smallest id, also where
+    ids repeat.  A row without an id is only kept if no row of its group has one."""
+    rows, key = with_row_key(docs)
+    ids = rows.select(column(key).alias("row"), column(doc_id).cast("long").alias("id"))
+    found = stored(near_copies(rows, key, text).select(F.col("doc_id").alias("row"), "component_id"), "row-groups")
+    kept = found.join(ids, "row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")).select("first.row")
+    copied = stored(found.join(kept, "row", "left_anti").select(F.col("row").alias("copied")), "copied-rows")
+    return rows.join(_sent_if_small(copied), column(key) == F.col("copied"), "left_anti").drop(key)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,14 @@ def test_near_copies_match_brute_force(spark, monkeypatch, small):
     assert {r["doc_id"] for r in copies.without_copies(docs).collect()} == {i for i in range(len(texts)) if root[i] == i}
 
 
+def test_one_row_of_a_group_stays_whatever_the_ids(spark):
+    same, other, unnamed = "a b c d e f g", "h i j k l m n", "o p q r s t u"
+    rows = [(None, same), (4, same), (3, same), (3, same), (3, other), (None, unnamed), (None, unnamed), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(tuple, copies.without_copies(docs).collect()), key=str)
+    assert got == sorted([(3, same), (3, other), (None, unnamed), (None, None), (None, "")], key=str)
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(copies, "GROUP_SHINGLES", 400)
     base = [f"w{i}" for i in range(60)]
