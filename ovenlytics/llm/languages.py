@@ -25,22 +25,25 @@ from ovenlytics.sources.tables import table_path
 ORDER = 4  # bytes of the longest context
 NODES = 1_000_000  # most (context, byte) entries over all trees; rarer ones are left out evenly
 UNKNOWN = "und"
-_SLICE = 1 << 21  # bytes looked at together
+_SLICE = 1 << 20  # bytes looked at together
 _MASKS = [(1 << 8 * (order + 1)) - 1 for order in range(ORDER + 1)]
 
 
-def byte_runs(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def byte_runs(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each byte with the ``ORDER`` bytes before it as one integer (the byte comes last; zeros stand
-    before a text), and where each text's bytes start (one more entry marks the end)."""
-    data, starts = text_bytes(texts)
-    sizes = np.diff(starts)
-    padded = np.zeros(len(data) + ORDER * (len(sizes) + 1), np.uint8)
-    where = np.arange(len(data)) + np.repeat(ORDER * np.arange(1, len(sizes) + 1), sizes)
-    padded[where] = data
-    runs = np.zeros(len(data), np.int64)
-    for back in range(ORDER, -1, -1):
-        runs = (runs << 8) | padded[where - back]
-    return runs, starts
+    before a text), slice by slice with the slice's position.  ``starts`` are the texts' borders."""
+    texts = starts[:-1][np.diff(starts) > 0]
+    for at in range(0, len(data), _SLICE):
+        size = min(_SLICE, len(data) - at)
+        runs = np.zeros(size, np.int64)
+        for back in range(ORDER, -1, -1):
+            runs <<= 8
+            skip = max(0, back - at)
+            runs[skip:] |= data[at - back + skip:at - back + size]
+        for place in range(ORDER - 1, -1, -1):  # near a text's start fewer bytes stand before
+            own = texts[(texts + place >= at) & (texts + place < at + size)] + place - at
+            runs[own] &= _MASKS[place]
+        yield at, runs
 
 
 def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,10 +119,10 @@ class LanguageModel:
 
     def text_lengths(self, texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Code length in bits of every text under every language."""
-        runs, starts = byte_runs(texts)
+        data, starts = text_bytes(texts)
         bits = np.tile(self.naming, (len(starts) - 1, 1))
-        for at in range(0, len(runs), _SLICE):
-            different, which = np.unique(runs[at:at + _SLICE], return_inverse=True)
+        for at, runs in byte_runs(data, starts):
+            different, which = np.unique(runs, return_inverse=True)
             edges = np.clip(starts - at, 0, len(which))
             touched = np.flatnonzero(np.diff(edges))
             for k, tree in enumerate(self.trees):
@@ -136,9 +139,8 @@ def context_counts(docs: DataFrame, text: str = "text", lang: str = "lang") -> D
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in pc.unique(batch.column(0)):
-                runs, _ = byte_runs(batch.column(1).filter(pc.equal(batch.column(0), name)))
-                for at in range(0, len(runs), _SLICE):
-                    different, n = np.unique(runs[at:at + _SLICE], return_counts=True)
+                for _, runs in byte_runs(*text_bytes(batch.column(1).filter(pc.equal(batch.column(0), name)))):
+                    different, n = np.unique(runs, return_counts=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.repeat(name, len(different)), pa.array(different), pa.array(n.astype(np.int64))],
                         names=["lang", "run", "n"])
