@@ -105,7 +105,7 @@ class PieceCodec:
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Ids of each whole text as little-endian 32-bit integers, begin and end included."""
-        cut = [self.cut.findall(" " + t) if t else [] for t in texts]
+        cut = [self.cut.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         new = set().union(*cut).difference(self.known)
         if new:
             if len(self.known) + len(new) > REMEMBERED:

@@ -68,6 +68,19 @@ def test_pieces_match_the_library(odd):
         assert r["decoded_sha256"] == hashlib.sha256(library.decode(ids).encode()).hexdigest()
 
 
+def test_pieces_match_the_library_on_random_texts():
+    from sentencepiece import SentencePieceProcessor
+
+    library, codec = SentencePieceProcessor(model_file=pieces.default_model()), pieces.codec(pieces.default_model())
+    pick = random.Random(11)
+    parts = ["\u2581", "\u2581!!", " ", "  ", "\n", "\t", "snake", "a", ".txt", "!", "é", "日本", "\u00a0", "\u0130", "x" * 30, "12", "'s", "\U0001f600"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 9))) for _ in range(4000)]
+    for text, ids in zip(texts, codec.encode_batch(texts)):
+        want = library.encode(text, add_bos=True, add_eos=True)
+        assert np.frombuffer(ids, "<u4").tolist() == want, repr(text)
+        assert codec.decode(ids) == library.decode(want), repr(text)
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
