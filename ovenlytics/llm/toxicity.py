@@ -9,14 +9,15 @@ model over a document's marginals, fitted on training documents of its own, give
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenlytics.llm.tables import with_text_columns
+from ovenlytics.llm.tables import stored, with_text_columns
 from ovenlytics.sources.tables import table_path
 
 SEGMENT = 64
@@ -29,6 +30,15 @@ def forms(word: str) -> list[str]:
     return [word, *[word[:k] + "-" for k in range(3, 7) if k < len(word)]]
 
 
+def words(text: str) -> list[str]:
+    return _WORD.findall(lowered(text))
+
+
+def lowered(text: str) -> str:
+    """Lower case of the same length: only the dotted capital I would grow by a character."""
+    return text.replace("\u0130", "i").lower()
+
+
 def _odds(x: np.ndarray | float) -> np.ndarray:
     return np.exp(np.clip(x, -60, 60))
 
@@ -113,57 +123,73 @@ def tag_words(tagger: SpanTagger, texts: list[list[str]], known: dict[str, float
 
 # ---- training -----------------------------------------------------------------
 
-def telling_forms(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
+def telling_forms(sample: DataFrame) -> set[str]:
     """Forms that stand in toxic texts more often than chance allows among so many forms (a
-    likelihood-ratio test against equal rates)."""
-    inside, outside = Counter(), Counter()
-    for words, label in zip(texts, toxic):
-        (inside if label else outside).update({f for w in set(words) for f in forms(w)})
-    share = toxic.mean()
-    least = 2 * np.log(max(2, len(inside) + len(outside))) + 2
-    out = set()
-    for form, a in inside.items():
-        b = outside[form]
-        rate = a / (a + b)
-        if a >= 3 and rate > share:
-            gain = a * np.log(rate / share) + (b * np.log((1 - rate) / (1 - share)) if b else 0)
-            if 2 * gain >= least and a * (1 - share) > 5 * b * share:
-                out.add(form)
+    likelihood-ratio test against equal rates).  ``sample`` holds text and toxic."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: dict[str, list[int]] = {}
+            for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
+                for form in {f for w in set(words(text.as_py())) for f in forms(w)}:
+                    seen.setdefault(form, [0, 0])[toxic] += 1
+            yield pa.RecordBatch.from_arrays([pa.array(seen, pa.string()), pa.array([n[1] for n in seen.values()], pa.int64()),
+                                              pa.array([n[0] for n in seen.values()], pa.int64())], names=["form", "a", "b"])
+
+    texts = sample.select("text", F.col("toxic").cast("int"))
+    counts = texts.mapInArrow(run, "form string, a long, b long").groupBy("form").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).persist()
+    share, total = sample.agg(F.avg("toxic")).first()[0], counts.count()
+    rate = F.col("a") / (F.col("a") + F.col("b"))
+    gain = F.col("a") * F.log(rate / share) + F.when(F.col("b") > 0, F.col("b") * F.log((1 - rate) / (1 - share))).otherwise(0)
+    telling = counts.where((F.col("a") >= 3) & (rate > share) & (2 * gain >= 2 * np.log(max(2, total)) + 2)
+                           & (F.col("a") * (1 - share) > 5 * share * F.col("b")))
+    out = {r["form"] for r in telling.select("form").collect()}
+    counts.unpersist()
     return out
 
 
-def train_tagger(texts: list[list[str]], toxic: np.ndarray, rounds: int = 80) -> SpanTagger:
-    """Fit the field by gradient steps on segments with labelled toxic words and as many others."""
-    telling = telling_forms(texts, toxic)
-    vocabulary = sorted({w for t in texts for w in t})
-    index = {w: i for i, w in enumerate(vocabulary)}
-    marked = np.array([any(f in telling for f in forms(w)) for w in vocabulary], bool)
-    if not marked.any():
-        return SpanTagger()
-    words = np.array([index[w] for t in texts for w in t])
-    labels = marked[words] & np.repeat(toxic.astype(bool), [len(t) for t in texts])
-    starts, sizes = _segments([len(t) for t in texts])
+def labelled_segments(sample: DataFrame, telling: set[str]) -> DataFrame:
+    """words, labels (true for words of toxic texts that have a telling form) and hit (any such word) of
+    each run of ``SEGMENT`` words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, bool] = {}
+        for batch in batches:
+            runs, labels = [], []
+            for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
+                own = words(text.as_py())
+                for w in set(own).difference(known):
+                    known[w] = any(f in telling for f in forms(w))
+                for k in range(0, len(own), SEGMENT):
+                    runs.append(own[k:k + SEGMENT])
+                    labels.append([bool(toxic) and known[w] for w in runs[-1]])
+            yield pa.RecordBatch.from_arrays([pa.array(runs, pa.list_(pa.string())), pa.array(labels, pa.list_(pa.bool_())),
+                                              pa.array([any(x) for x in labels], pa.bool_())], names=["words", "labels", "hit"])
+
+    return sample.select("text", F.col("toxic").cast("int")).mapInArrow(run, "words array<string>, labels array<boolean>, hit boolean")
+
+
+def train_tagger(segments: pa.Table, rounds: int = 80) -> SpanTagger:
+    """Fit the field by gradient steps on labelled segments."""
+    lists = segments.column("words").combine_chunks()
+    coded = lists.flatten().dictionary_encode()
+    vocabulary, flat_words = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    sizes = lists.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
     inside = np.arange(SEGMENT) < sizes[:, None]
-    y = _gather(labels, starts, sizes) & inside
-    hit = y.any(1)
-    rest = np.random.default_rng(1).permutation(np.flatnonzero(~hit))[:max(200, 2 * int(hit.sum()))]
-    pick = np.concatenate([np.flatnonzero(hit), rest])
-    y, inside, sizes, w = y[pick], inside[pick], sizes[pick], _gather(words, starts[pick], sizes[pick])
-
-    used = np.unique(w)
-    w = np.searchsorted(used, w)
+    w = _gather(flat_words, starts, sizes)
+    y = _gather(segments.column("labels").combine_chunks().flatten().to_numpy(zero_copy_only=False), starts, sizes) & inside
+
     names: dict[str, int] = {}
-    rows = [[names.setdefault(f, len(names)) for f in forms(vocabulary[u])] for u in used]
+    rows = [[names.setdefault(f, len(names)) for f in forms(word)] for word in vocabulary]
     flat, owner = np.array([f for r in rows for f in r]), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     beta, tagger = np.zeros(len(names)), SpanTagger(bias=-3.0)
     seen = [np.full(len(names), 1e-6), np.full((2, 2), 1e-6), 1e-6]  # squared slopes so far
     want = np.array([[(~y[:, :-1] & ~y[:, 1:] & inside[:, 1:]).sum(), (~y[:, :-1] & y[:, 1:]).sum()],
                      [(y[:, :-1] & ~y[:, 1:] & inside[:, 1:]).sum(), (y[:, :-1] & y[:, 1:]).sum()]], float)
     for _ in range(rounds):
-        scores = tagger.bias + np.bincount(owner, beta[flat], len(used))
+        scores = tagger.bias + np.bincount(owner, beta[flat], len(vocabulary))
         p, pairs = tagger.chances(scores[w], sizes)
         miss = (y - p) * inside
-        by_word = np.bincount(w.ravel(), miss.ravel(), len(used))
+        by_word = np.bincount(w.ravel(), miss.ravel(), len(vocabulary))
         slopes = [np.bincount(flat, by_word[owner], len(names)) - 0.05 * beta, want - pairs - tagger.steps, by_word.sum()]
         seen = [s + g * g for s, g in zip(seen, slopes)]
         beta += 0.5 * slopes[0] / np.sqrt(seen[0])
@@ -173,24 +199,40 @@ def train_tagger(texts: list[list[str]], toxic: np.ndarray, rounds: int = 80) ->
     return tagger
 
 
-def fit_scores(tagger: SpanTagger, texts: list[list[str]], toxic: np.ndarray, weight: np.ndarray) -> None:
-    """Fit the document model on texts that the field was not trained on."""
-    known: dict[str, float] = {}
-    x = np.concatenate([document_features(tag_words(tagger, texts[k:k + 500], known), [len(t) for t in texts[k:k + 500]])
-                        for k in range(0, len(texts), 500)]) if texts else np.zeros((0, 4))
+def fit_scores(tagger: SpanTagger, sample: DataFrame, weight: dict[int, float]) -> None:
+    """Fit the document model on texts that the field was not trained on; ``weight`` is that of a
+    text by its label."""
+    def start():
+        known: dict[str, float] = {}
+
+        def run(column: pa.Array) -> list:
+            out = []
+            for at in range(0, len(column), 500):
+                texts = [words(t) for t in column.slice(at, 500).to_pylist()]
+                out += document_features(tag_words(tagger, texts, known), [len(t) for t in texts]).tolist()
+            return [out]
+        return run
+
+    rows = with_text_columns(sample, "text", "x array<double>", start, ["toxic"]).collect()
+    x, toxic = np.array([r["x"] for r in rows]).reshape(len(rows), 4), np.array([r["toxic"] for r in rows], float)
+    each = np.where(toxic == 1, weight[1], weight[0])
     beta = np.zeros(4)
     for _ in range(30):  # Newton steps
         q = 1 / (1 + np.exp(-x @ beta))
-        slope = x.T @ (weight * (toxic - q)) - 0.01 * beta
-        beta += np.linalg.solve((x.T * (weight * q * (1 - q))) @ x + 0.01 * np.eye(4), slope)
+        slope = x.T @ (each * (toxic - q)) - 0.01 * beta
+        beta += np.linalg.solve((x.T * (each * q * (1 - q))) @ x + 0.01 * np.eye(4), slope)
     tagger.document = beta
 
 
 def train(docs: DataFrame, labels: DataFrame, toxic_rows: int = 3000, clean_rows: int = 5000,
-          longest: int = 20_000) -> SpanTagger:
+          longest: int = 20_000, others: int = 12_000) -> SpanTagger:
     """A tagger learned from a bounded sample: at most ``toxic_rows`` and ``clean_rows`` labelled
     documents of up to ``longest`` characters, chosen by a hash of their id.
 
+    Half of them show which forms are telling and train the field, on segments with toxic words and
+    twice as many without (``others`` of each at most); the other half fits the document model.
+    Texts stay with the executors: the driver sees form counts, segments and document features.
+
     ``labels`` holds doc_id and toxic (1 or 0; null labels do not count; an id labelled twice
     is toxic if one label says so).  Without labels of both kinds every score is the share of
     toxic labels.
@@ -200,16 +242,23 @@ def train(docs: DataFrame, labels: DataFrame, toxic_rows: int = 3000, clean_rows
     texts = docs.where((F.length("text") <= longest) & F.col("doc_id").isNotNull()).select("doc_id", "text")
     order = F.xxhash64(F.col("doc_id").cast("string"))
     pick = lambda label, n: known.where(F.col("toxic") == label).orderBy(order, "doc_id").limit(n)
-    sample = texts.join(F.broadcast(pick(1, toxic_rows).union(pick(0, clean_rows))), "doc_id").orderBy(order, "text").collect()
-    words = [_WORD.findall(r["text"].lower()) for r in sample]
-    toxic = np.array([r["toxic"] for r in sample], float)
-    total = sizes.get(1, 0) + sizes.get(0, 0)
-    if not 0 < toxic.sum() < len(toxic):
-        share = (sizes.get(1, 0) + 0.5) / (total + 1)
+    chosen = F.broadcast(pick(1, toxic_rows).union(pick(0, clean_rows)))
+    sample = stored(texts.join(chosen, "doc_id").withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(2))), "labelled-texts")
+    seen = {(r["part"], r["toxic"]): r["count"] for r in sample.groupBy("part", "toxic").count().collect()}
+    if not all(seen.get((part, label)) for part in (0, 1) for label in (0, 1)):
+        share = (sizes.get(1, 0) + 0.5) / (sizes.get(1, 0) + sizes.get(0, 0) + 1)
         return SpanTagger(document=np.array([np.log(share / (1 - share)), 0, 0, 0]))
-    tagger = train_tagger(words[::2], toxic[::2])
-    weight = np.where(toxic == 1, sizes[1] / toxic.sum(), sizes[0] / (1 - toxic).sum())
-    fit_scores(tagger, words[1::2], toxic[1::2], (weight / weight.mean())[1::2])
+    half, tagger = sample.where("part = 0"), SpanTagger()
+    telling = telling_forms(half)
+    if telling:
+        segments = labelled_segments(half, telling)
+        by_hash = lambda rows, n: rows.orderBy(F.xxhash64("words"), "words").limit(n)
+        hits = by_hash(segments.where("hit"), others).toArrow()
+        rest = by_hash(segments.where("not hit"), min(others, max(200, 2 * len(hits)))).toArrow()
+        if len(hits):
+            tagger = train_tagger(pa.concat_tables([hits, rest]))
+    fit_scores(tagger, sample.where("part = 1"), {label: sizes[label] / (seen[1, label] * sum(sizes.values())) * (
+        seen[1, 0] + seen[1, 1]) for label in (0, 1)})
     return tagger
 
 
@@ -230,9 +279,9 @@ def score_toxicity(docs: DataFrame, tagger: SpanTagger, text: str = "text", keep
             scores, spans = [], []
             for at in range(0, len(column), 500):
                 texts = [t or "" for t in column.slice(at, 500).to_pylist()]
-                words = [_WORD.findall(t.lower()) for t in texts]
-                lengths = [len(w) for w in words]
-                chances = tag_words(tagger, words, known)
+                found = [words(t) for t in texts]
+                lengths = [len(w) for w in found]
+                chances = tag_words(tagger, found, known)
                 scores += (1 / (1 + _odds(-document_features(chances, lengths) @ tagger.document))).tolist()
                 at_word = 0
                 for t, n in zip(texts, lengths):
@@ -240,7 +289,7 @@ def score_toxicity(docs: DataFrame, tagger: SpanTagger, text: str = "text", keep
                     at_word += n
                     hits = set(np.flatnonzero(own >= least).tolist())
                     spans.append([{"start": m.start(), "end": m.end(), "chance": float(own[i])}
-                                  for i, m in enumerate(_WORD.finditer(t.lower())) if i in hits] if hits else [])
+                                  for i, m in enumerate(_WORD.finditer(lowered(t))) if i in hits] if hits else [])
             return [scores, spans]
         return run
     return with_text_columns(docs, text, "score double, toxic_spans array<struct<start: long, end: long, chance: double>>",
