@@ -21,7 +21,12 @@ def sales_by_branch(active_orders: DataFrame) -> DataFrame:
         F.count_if("has_addons").alias("orders_with_addons"),
         F.count_if("needs_action").alias("orders_need_action"),
     )
-    return agg.select(
+    return branch_report(agg)
+
+
+def branch_report(sums: DataFrame) -> DataFrame:
+    """The branch sales report from each branch's sums (``_sales`` and the counts)."""
+    return sums.select(
         "branch", "orders",
         dec("_sales").alias("sales"),
         ratio("_sales", "orders").alias("avg_order"),

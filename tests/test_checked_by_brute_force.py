@@ -14,6 +14,7 @@ from ovenlytics.functions.text import WHITESPACE
 from ovenlytics.operators import lateness, orders, sales
 from ovenlytics.plans import jobs
 from ovenlytics.streaming import feed
+from ovenlytics.streaming import versions as versions_table
 
 
 @pytest.fixture(scope="module")
@@ -186,21 +187,21 @@ def test_merge_into_lines_table_is_idempotent_and_keeps_deletes(spark, small, tm
     base = spark.read.parquet(f"{small}/order_lines.parquet")
     versions = spark.read.parquet(f"{small}/line_versions.parquet")
     table = str(tmp_path / "lines")
-    feed.create_lines_table(spark, base, table)
-    feed.merge_into_lines_table(spark, table, versions)
-    first = feed.read_lines_table(spark, table)
+    versions_table.create_lines_table(spark, base, table)
+    versions_table.merge_into_lines_table(spark, table, versions)
+    first = versions_table.read_lines_table(spark, table)
     want = feed.merge_line_changes(base, versions)
     assert first.exceptAll(want).count() == 0 and want.exceptAll(first).count() == 0
-    feed.merge_into_lines_table(spark, table, versions)
-    again = feed.read_lines_table(spark, table)
+    versions_table.merge_into_lines_table(spark, table, versions)
+    again = versions_table.read_lines_table(spark, table)
     assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
     # An older version of a deleted line arriving later does not bring the line back.
     gone = versions.where("deleted").select("line_seq").limit(1).collect()
     if gone:
         seq = gone[0][0]
         stale = versions.where((F.col("line_seq") == seq) & ~F.col("deleted")).withColumn("version", F.lit(0))
-        feed.merge_into_lines_table(spark, table, stale)
-        assert feed.read_lines_table(spark, table).where(F.col("line_seq") == seq).count() == 0
+        versions_table.merge_into_lines_table(spark, table, stale)
+        assert versions_table.read_lines_table(spark, table).where(F.col("line_seq") == seq).count() == 0
 
 
 def test_streamed_branch_monitor_equals_batch(spark, sets, tmp_path):
