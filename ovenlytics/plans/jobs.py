@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenlytics.config import DEFAULT_RULES, FilterSpec, LatenessPolicy, Rules
-from ovenlytics.operators import cleanse, filters, lateness, management, operations, orders, quality, sales
+from ovenlytics.operators import baskets, cleanse, filters, lateness, management, operations, orders, quality, sales
 from ovenlytics.operators.orders import ActiveSets
 from ovenlytics.plans import pack, sinks
 from ovenlytics.session import scratch_path
@@ -768,6 +768,38 @@ def late_orders_by_tick_branch(spark, folder, policy=None):
     return lateness.status_counts_by(ticks, events, ["branch"], lateness.LATE_STATUSES)
 
 
+def merge_into_lines_table(spark, folder, table=None):
+    """Store the order lines as a lines table and merge the change feed into it; returns every line's
+    winning row, deleted lines as tombstones."""
+    from ovenlytics.streaming import versions
+    table = table or scratch_path(spark, f"lines-table-{sinks.new_run_id()}")
+    versions.create_lines_table(spark, read_table(spark, folder, "order_lines", spread=False), table)
+    versions.merge_into_lines_table(spark, table, read_table(spark, folder, "line_versions", spread=False))
+    return versions.read_line_winners(spark, table)
+
+
+def order_change_log(spark, folder):
+    """What the change feed changed on each order line after its export, field by field."""
+    from ovenlytics.streaming import versions
+    return versions.change_log(read_table(spark, folder, "order_lines", spread=False),
+                               read_table(spark, folder, "line_versions", spread=False))
+
+
+def late_order_alerts(spark, folder, out=None, policy=None):
+    """One alert per order and late grade, as the clock stream finds orders that still wait for the courier."""
+    from ovenlytics.streaming import alerts, feed
+    run = out or scratch_path(spark, f"late-alerts-{sinks.new_run_id()}")
+    ticks = feed.read_feed(spark, f"{folder.rstrip('/')}/clock_ticks*.parquet", feed.TICK_SCHEMA)
+    alerts.alert_late_orders(spark, active(spark, folder).orders, ticks, policy or standard_policy(), run,
+                             f"{run}/_checkpoint").awaitTermination()
+    return alerts.late_alerts(spark, run)
+
+
+def products_bought_together(spark, folder):
+    """Pairs of products and add-ons that share orders, with their lift."""
+    return baskets.products_bought_together(active(spark, folder).items)
+
+
 def rejected_follow_up_edits(spark, folder):
     """Staff edits that were not applied, with the reason."""
     actions = operations.action_center(active(spark, folder).items)
