@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenlytics.sources.database import DB_FIELDS, DB_TIME_FIELDS, conform_db_export
+from ovenlytics.sources.records import read_records
 from ovenlytics.sources.sheet import conform_headers
 
 CANDIDATE_DELIMITERS = ",;|\t"
@@ -23,23 +24,29 @@ def sniff_delimiter(header_line: str) -> str:
         return ","
 
 
+_CSV = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str | None = None, multiline: bool = True) -> DataFrame:
     """CSV, TSV or TXT export with a header; every column as text, missing cells "".
 
     Without ``sep`` only the first line of the export is read on the driver to choose the
     delimiter.  With ``multiline`` quoted cells may hold delimiters, quotes and line breaks
-    (chef notes do); Spark then reads each file whole in one task, so large exports should
-    arrive as many part files.  Exports known to keep every record on one line can pass
-    ``multiline=False`` and are split inside files as well.
+    (chef notes do); large files are still read by many tasks (see ``records``).  Exports known to keep
+    every record on one line can pass ``multiline=False``, which saves a pass over the data.
     """
     if sep is None:
         first = spark.read.text(path).limit(1).collect()
         sep = sniff_delimiter(first[0][0] if first else "")
-    df = (spark.read.option("header", True).option("sep", sep).option("multiLine", multiline)
-          .option("quote", '"').option("escape", '"').option("inferSchema", False)
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("encoding", "UTF-8").csv(path))
-    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
+    whole = spark.read.options(**_CSV).option("header", True).option("sep", sep).option("multiLine", multiline).csv(path)
+    names = whole.columns
+    if not multiline or not names:
+        return whole.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in names])
+    rows = read_records(spark, path).where(~F.col("first") & (F.trim(F.rtrim("record", F.lit("\r"))) != ""))
+    schema = ", ".join(f"c{k} string" for k in range(len(names)))
+    cells = F.from_csv(F.regexp_replace("record", "\r$", ""), schema, {**_CSV, "sep": sep})
+    rows = rows.select(cells.alias("_c"))
+    return rows.select(*[F.coalesce(F.col(f"_c.c{k}"), F.lit("")).alias(c) for k, c in enumerate(names)])
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
