@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenlytics.config import DEFAULT_RULES, FilterSpec, LatenessPolicy, Rules
-from ovenlytics.operators import baskets, cleanse, filters, lateness, management, operations, orders, quality, sales
+from ovenlytics.operators import audits, baskets, boards, cleanse, filters, lateness, management, operations, orders, quality, sales
 from ovenlytics.operators.orders import ActiveSets
-from ovenlytics.plans import pack, sinks
+from ovenlytics.plans import load, pack, sinks
 from ovenlytics.session import scratch_path
 from ovenlytics.sources import database, sheet
 from ovenlytics.sources.tables import read_table, table_state
@@ -659,15 +659,24 @@ def _kept_sets(spark, folder, spec: FilterSpec = FilterSpec()) -> ActiveSets:
     return ActiveSets(lines, orders.rollup_orders(lines).checkpoint())
 
 
+def _kept(spark):
+    """Stores a table that several reports of a pack are made from."""
+    def keep(df: DataFrame) -> DataFrame:
+        path = scratch_path(spark, f"pack-{sinks.new_run_id()}")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    return keep
+
+
 def report_pack_refresh(spark, folder, out=None, policy=None):
     """Cleanse once, roll up once, write every report of the pack and return the manifest."""
-    reports = pack.report_pack(_kept_sets(spark, folder), policy or standard_policy())
+    reports = pack.report_pack(_kept_sets(spark, folder), policy or standard_policy(), _kept(spark))
     return sinks.write_report_pack(spark, reports, out or scratch_path(spark, "report_pack"))
 
 
 def report_pack_export(spark, folder, out=None, fmt="csv", policy=None):
     """Export the pack in a text format (lists joined, timestamps as text) with its manifest."""
-    reports = pack.report_pack(_kept_sets(spark, folder), policy or standard_policy())
+    reports = pack.report_pack(_kept_sets(spark, folder), policy or standard_policy(), _kept(spark))
     return sinks.write_report_pack(spark, reports, out or scratch_path(spark, "report_export"), fmt)
 
 
@@ -682,7 +691,7 @@ def branch_pack_export(spark, folder, out=None, policy=None):
 
 
 def late_order_pack(spark, folder, out=None, policy=None):
-    reports = pack.lateness_pack(_kept_sets(spark, folder), policy or standard_policy())
+    reports = pack.lateness_pack(_kept_sets(spark, folder), policy or standard_policy(), _kept(spark))
     return sinks.write_report_pack(spark, reports, out or scratch_path(spark, "late_pack"))
 
 
@@ -800,6 +809,59 @@ def products_bought_together(spark, folder):
     return baskets.products_bought_together(active(spark, folder).items)
 
 
+def repeated_export_lines(spark, folder):
+    """Lines delivered more than once, and what reports count too often because of them."""
+    return audits.repeated_export_lines(read_table(spark, folder, "order_lines", spread=False), items(spark, folder))
+
+
+def order_total_gaps(spark, folder):
+    """Orders whose booked total disagrees with their lines."""
+    sets = active(spark, folder)
+    return audits.order_total_gaps(sets.items, sets.orders)
+
+
+def cancellation_losses(spark, folder):
+    """Sales that branches and products lose to cancellations."""
+    return audits.cancellation_losses(items(spark, folder))
+
+
+def top_fillings_by_hour(spark, folder):
+    """Hourly demand for the six fillings ordered most."""
+    return boards.top_fillings_by_hour(sales.variety_by_hour(active(spark, folder).filled))
+
+
+def management_leaderboards(spark, folder):
+    """Leading fillings, branches and products in one ranked table."""
+    sets = active(spark, folder)
+    return boards.management_leaderboards(
+        management.advanced_filling_intelligence(sets.filled), management.advanced_branch_ranking(sets.orders, sets.items),
+        management.advanced_product_value(sets.main))
+
+
+def work_list_filters(spark, folder):
+    """The choices of the production queue's and the action list's own filters."""
+    lines = active(spark, folder).items
+    return boards.work_list_filters(operations.production_queue(lines), operations.action_center(lines))
+
+
+def follow_up_board(spark, folder, out=None):
+    """Merge staff edits into the action list, write the list, and return each branch's progress."""
+    actions = operations.apply_follow_up_edits(operations.action_center(active(spark, folder).items),
+                                               read_table(spark, folder, "follow_up_edits", spread=False))
+    path = f"{out or scratch_path(spark, 'action_list')}/run={sinks.new_run_id()}"
+    actions.write.mode("errorifexists").parquet(path)
+    return boards.follow_up_board(spark.read.parquet(path))
+
+
+def load_all_sources(spark, folder, out=None):
+    """Cleanse and store the lines of all three order sources; returns what each brought."""
+    sheets = read_table(spark, folder, "sheet_lines")
+    sources = {"order_lines": order_lines(spark, folder), "sheet_lines": sheet.conform_headers(sheets),
+               "db_order_rows": _db_lines(spark, folder)}
+    missing = sheet.missing_roles(sheet.bind_headers([c for c in sheets.columns if c != "line_seq"]))
+    return load.load_sources(spark, sources, out or scratch_path(spark, "all-lines"), {"sheet_lines": missing})
+
+
 def rejected_follow_up_edits(spark, folder):
     """Staff edits that were not applied, with the reason."""
     actions = operations.action_center(active(spark, folder).items)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +18,11 @@ LATENESS_REPORTS = (
 )
 
 
-def lateness_pack(sets: ActiveSets, policy: LatenessPolicy) -> dict[str, DataFrame]:
-    """The eleven lateness tables from one grading pass."""
-    classified = lateness.classify_lateness(sets.orders, policy)
-    focus = lateness.late_action_center(classified, order_digest(sets.items))
+def lateness_pack(sets: ActiveSets, policy: LatenessPolicy, keep: Callable = lambda df: df) -> dict[str, DataFrame]:
+    """The eleven lateness tables.  Writers pass ``keep``, which stores a table and returns it as stored:
+    orders are then graded once for all tables."""
+    classified = keep(lateness.classify_lateness(sets.orders, policy))
+    focus = keep(lateness.late_action_center(classified, order_digest(sets.items)))
     late = lateness.late_orders(focus)
     return {
         "classify_lateness": classified,
@@ -36,7 +39,7 @@ def lateness_pack(sets: ActiveSets, policy: LatenessPolicy) -> dict[str, DataFra
     }
 
 
-def report_pack(sets: ActiveSets, policy: LatenessPolicy) -> dict[str, DataFrame]:
+def report_pack(sets: ActiveSets, policy: LatenessPolicy, keep: Callable = lambda df: df) -> dict[str, DataFrame]:
     """Every named report over the same active sets (lazy; nothing runs until written)."""
     ai, ao, main, add, fill = sets.items, sets.orders, sets.main, sets.addons, sets.filled
     queue = operations.production_queue(ai)
@@ -44,7 +47,7 @@ def report_pack(sets: ActiveSets, policy: LatenessPolicy) -> dict[str, DataFrame
     variety = sales.variety_report(fill)
     product_prep = sales.branch_product_prep(main)
     filling_prep = sales.branch_filling_prep(ai)
-    late = lateness_pack(sets, policy)
+    late = lateness_pack(sets, policy, keep)
     kpis = operations.headline_kpis(ai, ao, late["classify_lateness"])
     reports = {
         "sales_by_branch": sales.sales_by_branch(ao),

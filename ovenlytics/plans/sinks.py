@@ -11,7 +11,7 @@ import datetime as _dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ovenlytics.plans.pack import text_ready
@@ -79,16 +79,18 @@ def write_report_pack(spark: SparkSession, reports: dict[str, DataFrame], folder
                       fmt: str = "parquet", names=None, parallel: int = CONCURRENT_WRITES) -> DataFrame:
     """Write the chosen reports (default all), one table per report, plus a manifest.
 
-    Returns the manifest: one row per report with the number of rows written.
+    Returns the manifest: one row per report with the number of rows written, counted
+    while they are written.
     An empty report is still written with its columns.  Up to ``parallel`` reports
     are written at once.
     """
     run = f"{folder.rstrip('/')}/run={new_run_id()}"
 
     def one(name):
-        path = f"{run}/{name}"
-        _writer(_prepare(reports[name], fmt), fmt).save(path)
-        return name, _read(spark, path, fmt).count()
+        written = Observation()
+        counted = _prepare(reports[name], fmt).observe(written, F.count(F.lit(1)).alias("rows"))
+        _writer(counted, fmt).save(f"{run}/{name}")
+        return name, written.get.get("rows", 0)  # a table known to be empty is not observed
 
     counts = _each(one, list(names or reports), parallel)
     manifest = spark.createDataFrame(counts, "report string, row_count bigint")
@@ -100,13 +102,17 @@ def write_branch_packs(spark: SparkSession, reports: dict[str, DataFrame], folde
                        fmt: str = "parquet", parallel: int = CONCURRENT_WRITES) -> DataFrame:
     """Write each report partitioned by branch (one folder per branch) in one pass per report.
 
+    Rows are dealt out by ranges of branch and further columns first: each task writes to few branches,
+    large branches are shared by several tasks, and the number of files follows the data.
+
     Returns one manifest row per (report, branch) with the rows written for that branch.
     """
     run = f"{folder.rstrip('/')}/run={new_run_id()}"
 
     def one(name):
-        path = f"{run}/{name}"
-        _writer(_prepare(reports[name], fmt), fmt).partitionBy("branch").save(path)
+        path, rows = f"{run}/{name}", _prepare(reports[name], fmt)
+        plain = [c for c, kind in rows.dtypes if c != "branch" and not kind.startswith(("array", "map", "struct"))]
+        _writer(rows.repartitionByRange("branch", *plain[:3]), fmt).partitionBy("branch").save(path)
         return name, path
 
     parts = []
