@@ -4,8 +4,8 @@ A size-aware join.  Small sets enumerate their subsets of the size that a linked
 share, so two linked sets meet in a subset.  Large sets are scanned through inverted lists of the
 few shingles that a linked partner cannot avoid.  The sizes at which one way gives way to the
 other follow from the cost of both.  Sets that meet are compared exactly.  Equal sets are joined
-first, and comparing stops once sets are known to be connected, so a large group of copies costs
-links in proportion to its size, not all its pairs.
+first, short sketches rule out most sets that only share a passage, and comparing stops once sets are
+known to be connected, so a large group of copies costs links in proportion to its size, not all its pairs.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ from ovenlytics.sources.tables import table_path
 SIMILAR = (4, 5)  # the least similarity, as a fraction
 COMMON_SHINGLES = 100_000  # frequent shingles known to all tasks; they only decide the order
 GROUP_SHINGLES = 2_000_000  # shingles compared in one task at once
-SHINGLE_BYTES = 5  # of each hash that sets are compared by
-BROADCAST_ROWS = 2_000_000  # ids of 8 bytes that are sent to all executors rather than shuffled
+SKETCH = 256  # counters of a set's sketch
+SKETCHED = 30_000  # larger sets could overrun a counter; they are compared without a look at sketches
+BROADCAST_ROWS = 2_000_000  # short rows that are sent to all executors rather than shuffled
 
 
 def least_common(a: int, b: int) -> int:
@@ -116,15 +117,34 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, float]:
     return np.sort(top["shingle"].to_numpy(np.int64).astype(np.uint64)), 1 + (squares or 0) / max(1, total or 0)
 
 
-def _packed(shingles: np.ndarray) -> bytes:
-    """The highest ``SHINGLE_BYTES`` bytes of each shingle's hash."""
-    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES].tobytes()
+def sketch(shingles: np.ndarray) -> bytes:
+    """How many of a set's shingles fall to each of ``SKETCH`` values.  Two sets share at most the sum of
+    the smaller counts."""
+    return np.minimum(np.bincount((shingles >> np.uint64(32)).astype(np.int64) % SKETCH, minlength=SKETCH), 255).astype(np.uint8).tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // SHINGLE_BYTES, 8), np.uint8)
-    out[:, :SHINGLE_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, SHINGLE_BYTES)
-    return out.view(">u8").ravel().astype(np.uint64)
+def may_be_linked(sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Which sets have a partner among the others as far as sizes and sketches tell."""
+    order = np.argsort(sizes, kind="stable")
+    n, rows = sizes[order], sketches[order]
+    p, q = SIMILAR
+    low, high = np.searchsorted(n * q, n * p), np.searchsorted(n * p, n * q, "right")
+    found = n > SKETCHED * p // q
+    for i in range(len(n)):
+        for at in range(low[i], high[i], 512):
+            if found[i]:
+                break
+            upto = min(at + 512, high[i])
+            shared = np.minimum(rows[i], rows[at:upto]).sum(1, dtype=np.uint32).astype(np.int64)
+            near = (p + q) * shared >= p * (n[at:upto] + n[i])
+            if at <= i < upto:
+                near[i - at] = False
+            if near.any():
+                found[i] = True
+                found[at:upto] |= near
+    out = np.empty(len(n), bool)
+    out[order] = found
+    return out
 
 
 def linked_sets(keys: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -201,9 +221,10 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                 ends = np.concatenate([[0], np.cumsum([len(p) for p in points])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) for s in sets], pa.int64()),
-                     pa.ListArray.from_arrays(ends, pa.array(np.concatenate(points)))], ["doc_id", "n", "key", "points"])
+                     pa.ListArray.from_arrays(ends, pa.array(np.concatenate(points))),
+                     pa.array([sketch(s) for s in sets], pa.binary())], ["doc_id", "n", "key", "points", "sketch"])
 
-    known = stored(rows.mapInArrow(describe, "doc_id long, n long, key long, points array<long>"), "shingle-sets")
+    known = stored(rows.mapInArrow(describe, "doc_id long, n long, key long, points array<long>, sketch binary"), "shingle-sets")
     first = stored(known.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("n").alias("n")), "distinct-sets")
 
     # Of equal sets one looks for partners.  A point where several meet puts them into the group of
@@ -228,9 +249,18 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     # A group too large for one task is cut into blocks, and every two blocks meet once.
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     places = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
-        F.col("leader").alias("leader"), F.least(block, other).alias("i"), F.greatest(block, other).alias("j")))
-    wanted = stored(groups.join(steps, "leader").where(fits).groupBy("doc_id").agg(
-        F.flatten(F.collect_list(places)).alias("places")), "compared-sets")
+        F.least(block, other).alias("i"), F.greatest(block, other).alias("j")))
+    placed = groups.join(steps, "leader").where(fits).select("doc_id", "n", "leader", F.inline(places))
+
+    # Sketches tell most sets of a group apart; only sets that may have a partner there are compared.
+    def look(group: pa.Table) -> pa.Table:
+        sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+        return group.drop_columns(["n", "sketch"]).filter(pa.array(may_be_linked(group.column("n").to_numpy(), sketches)))
+
+    near = placed.join(single.select("doc_id", "sketch"), "doc_id").groupBy("leader", "i", "j").applyInArrow(
+        look, "doc_id long, leader long, i long, j long")
+    wanted = stored(near.groupBy("doc_id").agg(F.collect_list(F.struct("leader", "i", "j")).alias("places")), "compared-sets")
+    release_shuffles(docs.sparkSession)
 
     # The sets themselves are only made for documents that met another.
     def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +269,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                 part = batch.slice(at, 1000)
                 sets = shingles_of(*words_of(part.column(1)))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([set_key(s) for s in sets], pa.int64()), pa.array(
-                    [_packed(s) for s in sets], pa.binary())], ["places", "key", "shingles"])
+                    [s.tobytes() for s in sets], pa.binary())], ["places", "key", "shingles"])
 
     sets = (rows.join(_sent_if_small(wanted), "doc_id").select("places", "text")
             .mapInArrow(describe_sets, "places array<struct<leader: long, i: long, j: long>>, key long, shingles binary")
@@ -247,7 +277,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("key")
-        links = linked_sets(group["key"].to_numpy(), [_unpacked(s) for s in group["shingles"]])
+        links = linked_sets(group["key"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"]])
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     links = sets.groupBy("leader", "i", "j").applyInPandas(compare, "a long, b long")

@@ -50,6 +50,23 @@ def test_near_copies_match_brute_force(spark, monkeypatch, small):
     assert {r["doc_id"] for r in copies.without_copies(docs).collect()} == {i for i in range(len(texts)) if root[i] == i}
 
 
+def test_sketches_lose_no_partner():
+    pick = np.random.default_rng(4)
+    sets = []
+    for n in [1, 5, 40, 300, 700]:
+        for _ in range(12):
+            base = pick.integers(1, 2**63, n, dtype=np.uint64)
+            sets += [np.unique(base), np.unique(np.append(base[n // 12:], pick.integers(1, 2**63, n // 15, dtype=np.uint64)))]
+            sets.append(pick.integers(1, 2**63, n, dtype=np.uint64))
+    sizes = np.array([len(s) for s in sets])
+    found = copies.may_be_linked(sizes, np.frombuffer(b"".join(map(copies.sketch, sets)), np.uint8).reshape(len(sets), -1))
+    for i, s in enumerate(sets):
+        shared = [len(np.intersect1d(s, t)) for t in sets]
+        linked = any(5 * c >= 4 * (len(s) + len(t) - c) for k, (c, t) in enumerate(zip(shared, sets)) if k != i)
+        assert found[i] or not linked
+    assert not found[sizes > 100].all()
+
+
 def test_one_row_of_a_group_stays_whatever_the_ids(spark):
     same, other, unnamed = "a b c d e f g", "h i j k l m n", "o p q r s t u"
     rows = [(None, same), (4, same), (3, same), (3, same), (3, other), (None, unnamed), (None, unnamed), (None, None), (None, "")]
