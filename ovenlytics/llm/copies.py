@@ -27,9 +27,10 @@ from ovenlytics.sources.tables import table_path
 
 SIMILAR = (4, 5)  # the least similarity, as a fraction
 COMMON_SHINGLES = 100_000  # frequent shingles known to all tasks; they only decide the order
-GROUP_SHINGLES = 2_000_000  # shingles compared in one task at once
+GROUP_SHINGLES = 1_000_000  # shingles compared in one task at once
 SKETCH = 256  # counters of a set's sketch
-SKETCHED = 30_000  # larger sets could overrun a counter; they are compared without a look at sketches
+SKETCHED = (32, 24_000)  # sizes told apart by sketches: smaller sets are as short, larger ones could overrun a counter
+SLICE = 250  # texts whose words a task holds at once
 BROADCAST_ROWS = 2_000_000  # short rows that are sent to all executors rather than shuffled
 
 
@@ -92,8 +93,8 @@ def meeting_points(shingles: np.ndarray, common: np.ndarray, small: int) -> np.n
 
 
 def _sets(batch_column: pa.Array) -> Iterator[np.ndarray]:
-    for at in range(0, len(batch_column), 1000):
-        yield from shingles_of(*words_of(batch_column.slice(at, 1000)))
+    for at in range(0, len(batch_column), SLICE):
+        yield from shingles_of(*words_of(batch_column.slice(at, SLICE)))
 
 
 def common_shingles(texts: DataFrame) -> tuple[np.ndarray, float]:
@@ -129,7 +130,7 @@ def may_be_linked(sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
     n, rows = sizes[order], sketches[order]
     p, q = SIMILAR
     low, high = np.searchsorted(n * q, n * p), np.searchsorted(n * p, n * q, "right")
-    found = n > SKETCHED * p // q
+    found = (n < SKETCHED[0]) | (n > SKETCHED[1])
     for i in range(len(n)):
         for at in range(low[i], high[i], 512):
             if found[i]:
@@ -214,8 +215,8 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), SLICE):
+                part = batch.slice(at, SLICE)
                 sets = shingles_of(*words_of(part.column(1)))
                 points = [meeting_points(s, common, small) for s in sets]
                 ends = np.concatenate([[0], np.cumsum([len(p) for p in points])]).astype(np.int32)
@@ -265,8 +266,8 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     # The sets themselves are only made for documents that met another.
     def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), SLICE):
+                part = batch.slice(at, SLICE)
                 sets = shingles_of(*words_of(part.column(1)))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([set_key(s) for s in sets], pa.int64()), pa.array(
                     [s.tobytes() for s in sets], pa.binary())], ["places", "key", "shingles"])
