@@ -24,7 +24,7 @@ from ovenlytics.llm.tables import with_text_columns
 from ovenlytics.sources.tables import table_path
 
 SPACE = "▁"
-REMEMBERED = 1_000_000  # stretches kept per Python worker
+REMEMBERED = 300_000  # stretches kept per Python worker
 
 # Places that pieces may not cross, finest first; the first pattern that cuts no piece is used.
 _MARKS = r"!-/:-@\[-`{-~\r\n«»²\u2010-\u2027"

@@ -21,7 +21,7 @@ from ovenlytics.llm.tables import stored, with_text_columns
 from ovenlytics.sources.tables import table_path
 
 SEGMENT = 64
-REMEMBERED = 500_000  # words kept per Python worker
+REMEMBERED = 150_000  # words kept per Python worker
 _WORD = re.compile(r"[^\W\d_]+")
 
 
