@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from ovenlytics.session import scratch_path
 
+_ROWS = 1000  # rows whose new columns a task makes at once
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, whatever characters it holds."""
@@ -47,10 +49,11 @@ def with_text_columns(df: DataFrame, text: str, added: str | T.StructType,
 
         out = to_arrow_schema(schema)
         compute = start()
-        for batch in batches:
+        for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, len(b), _ROWS)):
             new = [v if isinstance(v, pa.Array) else pa.array(v, f.type)
                    for v, f in zip(compute(batch.column(len(keep))), list(out)[len(keep):])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], *new], names=out.names)
+        pa.default_memory_pool().release_unused()  # the worker lives on for other stages
 
     return source.mapInArrow(run, schema)
 
