@@ -257,6 +257,8 @@ def train(docs: DataFrame, labels: DataFrame, toxic_rows: int = 3000, clean_rows
         rest = by_hash(segments.where("not hit"), min(others, max(200, 2 * len(hits)))).toArrow()
         if len(hits):
             tagger = train_tagger(pa.concat_tables([hits, rest]))
+        del hits, rest
+        pa.default_memory_pool().release_unused()
     fit_scores(tagger, sample.where("part = 1"), {label: sizes[label] / (seen[1, label] * sum(sizes.values())) * (
         seen[1, 0] + seen[1, 1]) for label in (0, 1)})
     return tagger
