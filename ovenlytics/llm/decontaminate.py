@@ -136,14 +136,14 @@ def products_in_space(passages: list[np.ndarray], weight: np.ndarray, axes: np.n
 
 def benchmark_blocks(benchmark: DataFrame) -> list[DataFrame]:
     """The benchmark's texts as word hashes (item_id, words, answer), stored and dealt into blocks of
-    about ``BLOCK_PASSAGES`` passages; texts without words are left out."""
+    about ``BLOCK_PASSAGES`` passages; texts without words are left out, texts without an id are kept."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             answers = [re.split(r"(?<=[.!?])\s+", t.strip())[-1] for t in batch.column(1).to_pylist()]
             hashed = [[w[a:b].tobytes() for a, b in zip(f[:-1], f[1:])] for w, f in map(words_of, (batch.column(1), pa.array(answers, pa.string())))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(h, pa.binary()) for h in hashed)], ["item_id", "words", "answer"])
 
-    texts = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null and text is not null")
+    texts = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     table = stored(texts.mapInArrow(describe, "item_id long, words binary, answer binary").where("length(words) > 0")
                    .withColumn("row", F.monotonically_increasing_id()), "benchmark-texts")
     passages = F.greatest(F.lit(1), F.ceil((F.length("words") / 8 - PASSAGE + ITEM_STEP) / ITEM_STEP))
