@@ -16,7 +16,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +26,11 @@ from ovenlytics.sources.tables import table_path
 
 SIMILAR = (4, 5)  # the least similarity, as a fraction
 COMMON_SHINGLES = 100_000  # frequent shingles known to all tasks; they only decide the order
-GROUP_SHINGLES = 1_000_000  # shingles compared in one task at once
+GROUP_SHINGLES = 500_000  # shingles compared in one task at once
 SKETCH = 256  # counters of a set's sketch
 SKETCHED = (32, 24_000)  # sizes told apart by sketches: smaller sets are as short, larger ones could overrun a counter
 SLICE = 250  # texts whose words a task holds at once
+LISTED = 200_000  # entries of inverted lists read at once
 BROADCAST_ROWS = 2_000_000  # short rows that are sent to all executors rather than shuffled
 
 
@@ -148,6 +148,19 @@ def may_be_linked(sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
     return out
 
 
+def list_hits(owner: np.ndarray, opens: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
+    """In how many of the inverted lists each of n sets stands.  ``owner`` holds all lists end to end."""
+    total, ends, at = np.zeros(n, np.int64), np.cumsum(lengths), 0
+    while at < len(lengths):
+        before = ends[at] - lengths[at]
+        upto = max(at + 1, int(np.searchsorted(ends, before + LISTED, "right")))
+        part = lengths[at:upto]
+        where = np.arange(part.sum()) + np.repeat(opens[at:upto] - (ends[at:upto] - part - before), part)
+        total += np.bincount(owner[where], minlength=n)
+        at = upto
+    return total
+
+
 def linked_sets(keys: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect all sets that similar pairs connect: (key, smallest key of its group).
 
@@ -156,9 +169,10 @@ def linked_sets(keys: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
     keys, sizes, sets = keys[order], sizes[order], [sets[i] for i in order]
-    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    by = np.argsort(flat, kind="stable")
-    values, owner = flat[by], owner[by]
+    values = np.concatenate(sets)
+    by = np.argsort(values, kind="stable")
+    values, owner = values[by], np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[by]
+    del by
     group = np.arange(len(sets))
     p, q = SIMILAR
     for i in range(1, len(sets)):
@@ -166,15 +180,14 @@ def linked_sets(keys: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int
         if low == i or (group[low:i] == group[i]).all():
             continue
         a, b = np.searchsorted(values, sets[i]), np.searchsorted(values, sets[i], "right")
-        lengths = b - a
-        where = np.arange(lengths.sum()) + np.repeat(a - np.cumsum(lengths) + lengths, lengths)
-        shared = np.bincount(owner[where], minlength=len(sets))[low:i]
+        shared = list_hits(owner, a, b - a, len(sets))[low:i]
         near = low + np.flatnonzero(q * shared >= p * (sizes[low:i] + sizes[i] - shared))
         joined = np.unique(np.append(group[near], group[i]))
         if len(joined) > 1:
             group[np.isin(group, joined)] = joined[0]
-    least = pd.Series(keys).groupby(group).transform("min").to_numpy()
-    return [(int(k), int(m)) for k, m in zip(keys, least) if k != m]
+    least = keys.copy()
+    np.minimum.at(least, group, keys)
+    return [(int(k), int(m)) for k, m in zip(keys, least[group]) if k != m]
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -276,12 +289,12 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             .mapInArrow(describe_sets, "places array<struct<leader: long, i: long, j: long>>, key long, shingles binary")
             .select(F.explode("places").alias("place"), "key", "shingles").select("place.*", "key", "shingles"))
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("key")
-        links = linked_sets(group["key"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"]])
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    def compare(group: pa.Table) -> pa.Table:
+        distinct = {k: np.frombuffer(s.as_buffer(), np.uint64) for k, s in zip(group.column("key").to_pylist(), group.column("shingles"))}
+        links = linked_sets(np.array(list(distinct)), list(distinct.values()))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    links = sets.groupBy("leader", "i", "j").applyInPandas(compare, "a long, b long")
+    links = sets.groupBy("leader", "i", "j").applyInArrow(compare, "a long, b long")
     roots = connected(links)
     placed = first.join(roots, F.col("key") == F.col("node"), "left").select("key", "first", F.coalesce("root", "key").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first").alias("component_id"))

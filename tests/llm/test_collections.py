@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 
@@ -224,3 +225,22 @@ def test_queries_take_odd_tables(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     for job, n in ((archives.archived_pages, 250), (toxicity.document_toxicity, 1000), (copies.document_copies, 1000)):
         assert job(spark, folder).count() == n
+
+
+def test_comparison_connects_the_same_sets_however_lists_are_read(monkeypatch):
+    pick = np.random.default_rng(5)
+    base = [pick.choice(10_000, 40, replace=False) for _ in range(12)]
+    sets = [np.unique(np.append(b[pick.integers(0, 9):], pick.integers(0, 10_000, 3))).astype(np.uint64) for b in base for _ in range(5)]
+    keys = pick.permutation(len(sets)).astype(np.int64)
+
+    group = {int(k): int(k) for k in keys}
+    for i, j in itertools.combinations(range(len(sets)), 2):
+        both = len(np.intersect1d(sets[i], sets[j]))
+        if 100 * both >= 80 * (len(sets[i]) + len(sets[j]) - both):
+            old, new = sorted((group[int(keys[i])], group[int(keys[j])]), reverse=True)
+            group = {k: new if g == old else g for k, g in group.items()}
+    expected = sorted((k, g) for k, g in group.items() if k != g)
+    assert expected
+    for entries in (1, 50, 200_000):
+        monkeypatch.setattr(copies, "LISTED", entries)
+        assert sorted(copies.linked_sets(keys, sets)) == expected
