@@ -148,6 +148,18 @@ def may_be_linked(sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
     return out
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """A sorted set as the bytes of its steps, highest bytes first together.  Those of large sets are
+    zeros, which Spark's compression of shuffled rows removes."""
+    return np.diff(shingles, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes | pa.Buffer) -> np.ndarray:
+    """The set that ``packed`` wrote."""
+    steps = np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(">u8").ravel()
+    return np.cumsum(steps, dtype=np.uint64)
+
+
 def list_hits(owner: np.ndarray, opens: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
     """In how many of the inverted lists each of n sets stands.  ``owner`` holds all lists end to end."""
     total, ends, at = np.zeros(n, np.int64), np.cumsum(lengths), 0
@@ -283,14 +295,14 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                 part = batch.slice(at, SLICE)
                 sets = shingles_of(*words_of(part.column(1)))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([set_key(s) for s in sets], pa.int64()), pa.array(
-                    [s.tobytes() for s in sets], pa.binary())], ["places", "key", "shingles"])
+                    [packed(s) for s in sets], pa.binary())], ["places", "key", "shingles"])
 
     sets = (rows.join(_sent_if_small(wanted), "doc_id").select("places", "text")
             .mapInArrow(describe_sets, "places array<struct<leader: long, i: long, j: long>>, key long, shingles binary")
             .select(F.explode("places").alias("place"), "key", "shingles").select("place.*", "key", "shingles"))
 
     def compare(group: pa.Table) -> pa.Table:
-        distinct = {k: np.frombuffer(s.as_buffer(), np.uint64) for k, s in zip(group.column("key").to_pylist(), group.column("shingles"))}
+        distinct = {k: unpacked(s.as_buffer()) for k, s in zip(group.column("key").to_pylist(), group.column("shingles"))}
         links = linked_sets(np.array(list(distinct)), list(distinct.values()))
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 

@@ -244,3 +244,9 @@ def test_comparison_connects_the_same_sets_however_lists_are_read(monkeypatch):
     for entries in (1, 50, 200_000):
         monkeypatch.setattr(copies, "LISTED", entries)
         assert sorted(copies.linked_sets(keys, sets)) == expected
+
+
+@pytest.mark.parametrize("values", [[], [0], [2**64 - 1], [0, 1, 2**63, 2**64 - 1], list(range(0, 5000, 7))])
+def test_packed_sets_come_back_unchanged(values):
+    shingles = np.array(values, np.uint64)
+    assert copies.unpacked(copies.packed(shingles)).tolist() == values
