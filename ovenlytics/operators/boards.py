@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ovenlytics.functions.measures import dec
+
 
 def top_fillings_by_hour(by_hour: DataFrame, k: int = 6) -> DataFrame:
     """Hourly orders and quantity of the ``k`` fillings ordered most over the whole day."""
@@ -44,6 +47,21 @@ def work_list_filters(queue: DataFrame, actions: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, facets)
 
 
+def week_ahead_demand(main_items: DataFrame, first_day: dt.date, weeks: int = 8) -> DataFrame:
+    """For the seven days from ``first_day``: what each branch has booked of a product and filling, and the
+    mean quantity of the same weekday over the ``weeks`` before.
+
+    A past line counts for one day of the week only, so one aggregation gives both figures.
+    """
+    first = F.lit(first_day)
+    day = F.date_add(first, F.pmod(F.datediff("pickup_date", first), F.lit(7)).cast("int"))
+    near = main_items.where(F.col("pickup_date").between(F.lit(first_day - dt.timedelta(7 * weeks)), F.lit(first_day + dt.timedelta(6))))
+    qty = lambda which: dec(F.coalesce(F.sum(F.when(which, F.col("qty"))), F.lit(0)))
+    booked = F.col("pickup_date") >= first
+    return near.groupBy(day.alias("day"), "branch", "product", "filling").agg(
+        qty(booked).alias("booked_qty"), (qty(~booked).cast("double") / weeks).alias("usual_qty")).withColumnRenamed("day", "pickup_date")
+
+
 def follow_up_board(actions: DataFrame) -> DataFrame:
     """Per branch and state: actions, urgent ones, those with a phone, and their orders."""
     return actions.groupBy("branch", "state").agg(

@@ -830,6 +830,11 @@ def top_fillings_by_hour(spark, folder):
     return boards.top_fillings_by_hour(sales.variety_by_hour(active(spark, folder).filled))
 
 
+def week_ahead_demand(spark, folder, first_day=STANDARD_AS_OF.date()):
+    """What kitchens have booked for the coming week, beside what each weekday usually needs."""
+    return boards.week_ahead_demand(active(spark, folder).main, first_day)
+
+
 def management_leaderboards(spark, folder):
     """Leading fillings, branches and products in one ranked table."""
     sets = active(spark, folder)

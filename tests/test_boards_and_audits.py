@@ -28,13 +28,23 @@ leaders AS (SELECT filling FROM filled GROUP BY filling ORDER BY sum(qty) DESC,
 SELECT pickup_hour, filling, count(DISTINCT order_key) AS orders, sum(qty) AS qty
 FROM filled JOIN leaders USING (filling) GROUP BY ALL
 """
+WEEK_AHEAD = """
+WITH main AS (SELECT * FROM items WHERE NOT is_cancelled AND NOT is_addon),
+days AS (SELECT DATE '2026-04-01' + d::INT AS day FROM range(7) r(d)),
+found AS (SELECT day, pickup_date, branch, product, filling, qty FROM days JOIN main
+          ON pickup_date IN (SELECT day - (7 * w)::INT FROM range(9) r(w)))
+SELECT day AS pickup_date, branch, product, filling,
+       coalesce(sum(qty) FILTER (pickup_date = day), 0)::DECIMAL(18,4) AS booked_qty,
+       coalesce(sum(qty) FILTER (pickup_date < day), 0)::DOUBLE / 8 AS usual_qty
+FROM found GROUP BY ALL
+"""
 
 
 @pytest.fixture(scope="module")
 def sql(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     lines = jobs.items(spark, folder).select("line_seq", "branch", "product", "filling", "order_key", "qty", "item_total",
-                                            "order_total", "pickup_hour", "is_cancelled", "is_addon")
+                                            "order_total", "pickup_hour", "pickup_date", "is_cancelled", "is_addon")
     con = duckdb.connect()
     con.register("items", lines.toArrow())
     con.execute(f"CREATE VIEW order_lines AS SELECT * FROM read_parquet('{folder}/order_lines.parquet')")
@@ -42,7 +52,8 @@ def sql(spark, data_dir):
 
 
 @pytest.mark.parametrize("job, text", [(jobs.cancellation_losses, CANCELLATIONS), (jobs.order_total_gaps, TOTAL_GAPS),
-                                       (jobs.top_fillings_by_hour, FILLINGS_BY_HOUR)])
+                                       (jobs.top_fillings_by_hour, FILLINGS_BY_HOUR),
+                                       (jobs.week_ahead_demand, WEEK_AHEAD)])
 def test_matches_sql(spark, small, sql, job, text):
     want = sql(text)
     names = [c[0] for c in want.description]
