@@ -84,14 +84,15 @@ def word_counts(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
 
 def principal_axes(passages: DataFrame, weight: np.ndarray, dimensions: int, rounds: int = 2) -> np.ndarray:
     """Leading right singular vectors of the TF-IDF matrix whose rows are ``passages`` (words:
-    array of vocabulary places), by randomised subspace iteration.
+    array of vocabulary places), the largest singular value first, by randomised subspace iteration.
 
     Each round every task multiplies its own rows with the current axes and back; the products
-    are summed per word by Spark, so only vocabulary times dimensions reaches the driver.
+    are summed per word by Spark, so only vocabulary times dimensions reaches the driver.  The
+    products of one more round turn the axes of the space found into the singular vectors.
     """
     size = len(weight) - 1
     axes = np.linalg.qr(np.random.default_rng(3).standard_normal((size, min(dimensions, size))))[0]
-    for _ in range(rounds):
+    for step in range(rounds + 1):
         now = axes
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,8 +117,9 @@ def principal_axes(passages: DataFrame, weight: np.ndarray, dimensions: int, rou
         for r in passages.mapInArrow(multiply, "word long, product binary").groupBy(F.col("word") % 64).applyInPandas(
                 add, "word long, product binary").collect():
             product[r["word"]] = np.frombuffer(r["product"], "<f8")
-        axes = np.linalg.qr(product)[0]
-    return axes
+        if step < rounds:
+            axes = np.linalg.qr(product)[0]
+    return axes @ np.linalg.eigh(axes.T @ product)[1][:, ::-1]
 
 
 def products_in_space(passages: list[np.ndarray], weight: np.ndarray, axes: np.ndarray) -> np.ndarray:
@@ -128,10 +130,8 @@ def products_in_space(passages: list[np.ndarray], weight: np.ndarray, axes: np.n
         np.add.at(row, words, weight[words])
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     latent = matrix @ axes
-    turn = np.linalg.svd(latent, full_matrices=False)[2].T  # puts the axes in order
-    latent = latent @ turn
     enough = 1 + int(np.argmax(np.append(np.cumsum(latent ** 2, axis=1).min(0)[:-1] >= LEAST_KEPT, True)))
-    return (weight[:-1, None] * (axes @ turn[:, :enough] @ latent[:, :enough].T)).astype(np.float32)
+    return (weight[:-1, None] * (axes[:, :enough] @ latent[:, :enough].T)).astype(np.float32)
 
 
 def benchmark_blocks(benchmark: DataFrame) -> list[DataFrame]:

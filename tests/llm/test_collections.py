@@ -156,6 +156,26 @@ def test_passages_near_a_benchmark_text_match_brute_force():
     assert expected and set(zip(text.tolist(), item.tolist(), start.tolist())) == expected
 
 
+def test_the_space_is_that_of_the_principal_axes(spark):
+    pick = np.random.default_rng(7)
+    passages = [pick.integers(0, 80, 24) for _ in range(30)]
+    weight = pick.uniform(1, 6, 81)
+    matrix = np.array([np.bincount(p, weight[p], 80) for p in passages])
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    expected = np.linalg.svd(matrix, full_matrices=False)[2]
+    rows = spark.createDataFrame([(p.tolist(),) for p in passages], "words array<int>")
+    axes = decontaminate.principal_axes(rows, weight, 30, rounds=1)
+    assert np.allclose(np.abs((expected * axes.T).sum(1)), 1, atol=1e-6)
+    # The space keeps the leading axes it is given, in their order, and nothing beyond them.
+    kept = np.cumsum((matrix @ axes) ** 2, axis=1).min(0)
+    enough = 1 + int(np.argmax(kept >= decontaminate.LEAST_KEPT))
+    adds = decontaminate.products_in_space(passages, weight, axes)
+    assert enough < 30 and np.linalg.matrix_rank(adds, tol=1e-3) == enough
+    assert np.allclose(adds, weight[:-1, None] * (axes[:, :enough] @ (matrix @ axes[:, :enough]).T), atol=1e-4)
+    # Other axes give another space.
+    assert not np.allclose(adds, decontaminate.products_in_space(passages, weight, axes[:, ::-1]), atol=1e-2)
+
+
 def test_common_words_is_the_longest_common_subsequence():
     pick = np.random.default_rng(2)
     for _ in range(200):
