@@ -5,8 +5,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ovenlytics.sources import files
+from ovenlytics.sources.tables import ROWS_PER_TASK, read_table
 
 # Made-up order lines for the test, with the awkward cells real exports carry: quotes,
 # delimiters and line breaks inside cells, Arabic digits, blanks and stray spaces.
@@ -93,3 +95,11 @@ def test_json_without_order_id_is_read_as_sheet_lines(spark, folder):
     out = {r["line_seq"]: r for r in files.read_json_orders(spark, path).collect()}
     assert out[1]["order_no"] == "9" and out[1]["product"] == "Cake" and out[1]["qty"] == "٣"
     assert out[2]["filling"] == "" and out[2]["order_id"] == ""
+
+
+def test_a_task_cleanses_a_bounded_number_of_rows(spark, folder):
+    rows = 250_000 * spark.sparkContext.defaultParallelism
+    spark.range(rows).withColumnRenamed("id", "line_seq").coalesce(1).write.parquet(os.path.join(folder, "lines.parquet"))
+    lines = read_table(spark, folder, "lines")
+    sizes = [r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows and max(sizes) < 1.1 * ROWS_PER_TASK
