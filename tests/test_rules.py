@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ovenlytics.config import LatenessPolicy
+from ovenlytics.functions import schedule
 from ovenlytics.operators import cleanse, lateness, management
 
 
@@ -128,3 +129,11 @@ def test_tiers_and_percentiles(spark):
         F.lit(False).alias("needs_action"))
     seg = {r.product: r.segment for r in management.advanced_product_value(main).collect()}
     assert seg["p3"] in ("hero_product", "volume_driver") and seg["p1"] in ("low_priority", "high_value_niche")
+
+
+def test_schedule_cells_are_matched_once(spark):
+    cells = spark.createDataFrame([("2026-03-05 5:30 PM",), ("",), ("soon",)], ["cell"])
+    parsed = schedule.with_stamp(cells, "cell", "ts", "Asia/Riyadh")
+    assert [r.ts for r in parsed.collect()] == [dt.datetime(2026, 3, 5, 17, 30), None, None]
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(cell") == 1
