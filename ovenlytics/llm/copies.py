@@ -92,9 +92,23 @@ def meeting_points(shingles: np.ndarray, common: np.ndarray, small: int) -> np.n
     return np.concatenate(out).astype(np.int64)
 
 
-def _sets(batch_column: pa.Array) -> Iterator[np.ndarray]:
-    for at in range(0, len(batch_column), SLICE):
-        yield from shingles_of(*words_of(batch_column.slice(at, SLICE)))
+def _shingles(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The distinct shingles of each text, those of ``SLICE`` texts end to end."""
+    for at in range(0, len(texts), SLICE):
+        yield np.concatenate(shingles_of(*words_of(texts.slice(at, SLICE))))
+
+
+def frequent(sets: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Values that stand at least ``least`` times in the arrays, how often each, and the number of all values.
+    Sorts in place, to hold few copies of the values at once."""
+    values = np.concatenate([np.zeros(0, np.uint64), *sets])
+    del sets
+    values.sort()
+    again = values[least - 1:] == values[:max(0, len(values) - least + 1)]
+    again[1:] &= values[1:len(again)] != values[:max(0, len(again) - 1)]
+    opens = np.flatnonzero(again)
+    found = values[opens]
+    return found, np.searchsorted(values, found, "right") - opens, len(values)
 
 
 def common_shingles(texts: DataFrame) -> tuple[np.ndarray, float]:
@@ -103,13 +117,12 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, float]:
     are left out, which costs time later but no links."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s for s in _sets(batch.column(0)) if len(s)]
-            if found:
-                values, counts = np.unique(np.concatenate(found), return_counts=True)
-                often = counts >= 4
+            values, counts, total = frequent(list(_shingles(batch.column(0))), 4)
+            if total:
                 yield pa.RecordBatch.from_pydict({
-                    "shingle": np.append(values[often].astype(np.int64), 0), "n": np.append(counts[often], 0),
-                    "all": np.append(np.zeros(often.sum(), np.int64), counts.sum())})
+                    "shingle": np.append(values.astype(np.int64), 0), "n": np.append(counts, 0),
+                    "all": np.append(np.zeros(len(values), np.int64), total)})
+        pa.default_memory_pool().release_unused()  # the worker lives on for other stages
 
     counted = stored(texts.mapInArrow(count, "shingle long, n long, all long").groupBy("shingle").agg(
         F.sum("n").alias("n"), F.sum("all").alias("all")).where("n >= 20 or all > 0"), "common-shingles")
@@ -162,7 +175,7 @@ def unpacked(data: bytes | pa.Buffer) -> np.ndarray:
 
 def list_hits(owner: np.ndarray, opens: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
     """In how many of the inverted lists each of n sets stands.  ``owner`` holds all lists end to end."""
-    total, ends, at = np.zeros(n, np.int64), np.cumsum(lengths), 0
+    total, ends, at = np.zeros(n, np.int64), np.cumsum(lengths, dtype=np.int64), 0
     while at < len(lengths):
         before = ends[at] - lengths[at]
         upto = max(at + 1, int(np.searchsorted(ends, before + LISTED, "right")))
@@ -173,6 +186,25 @@ def list_hits(owner: np.ndarray, opens: np.ndarray, lengths: np.ndarray, n: int)
     return total
 
 
+def inverted_lists(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The inverted lists of sets that stand end to end in ``values``: the sets of all lists end to end, where
+    each list opens (one more entry marks the end), and the list of each value.  Positions take 32 bits, as far
+    as they can, and ``values`` are let go early, as a task may hold millions."""
+    kind = np.int32 if len(values) < 1 << 31 else np.int64
+    by = np.argsort(values).astype(kind)
+    new = np.ones(len(values), bool)
+    for at in range(1, len(values), LISTED):
+        part = values[by[at - 1:at + LISTED]]
+        new[at:at + LISTED] = part[1:] != part[:-1]
+    del values
+    number = np.empty(len(by), kind)
+    number[by] = np.cumsum(new, dtype=kind)
+    number -= 1
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[by]
+    del by
+    return owner, np.append(np.flatnonzero(new).astype(kind), kind(len(new))), number
+
+
 def linked_sets(keys: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect all sets that similar pairs connect: (key, smallest key of its group).
 
@@ -180,19 +212,19 @@ def linked_sets(keys: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int
     fitting size is not connected with it yet."""
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
-    keys, sizes, sets = keys[order], sizes[order], [sets[i] for i in order]
-    values = np.concatenate(sets)
-    by = np.argsort(values, kind="stable")
-    values, owner = values[by], np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[by]
-    del by
-    group = np.arange(len(sets))
+    keys, sizes = keys[order], sizes[order]
+    values = [np.concatenate([sets[i] for i in order])]
+    del sets
+    owner, opens, number = inverted_lists(values.pop(), sizes)  # handed over, so that they can be let go
+    ends = np.cumsum(sizes)
+    group = np.arange(len(keys))
     p, q = SIMILAR
-    for i in range(1, len(sets)):
+    for i in range(1, len(keys)):
         low = int(np.searchsorted(sizes[:i] * q, sizes[i] * p))
         if low == i or (group[low:i] == group[i]).all():
             continue
-        a, b = np.searchsorted(values, sets[i]), np.searchsorted(values, sets[i], "right")
-        shared = list_hits(owner, a, b - a, len(sets))[low:i]
+        own = number[ends[i] - sizes[i]:ends[i]]
+        shared = list_hits(owner, opens[own], opens[own + 1] - opens[own], len(keys))[low:i]
         near = low + np.flatnonzero(q * shared >= p * (sizes[low:i] + sizes[i] - shared))
         joined = np.unique(np.append(group[near], group[i]))
         if len(joined) > 1:
@@ -249,6 +281,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                     [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) for s in sets], pa.int64()),
                      pa.ListArray.from_arrays(ends, pa.array(np.concatenate(points))),
                      pa.array([sketch(s) for s in sets], pa.binary())], ["doc_id", "n", "key", "points", "sketch"])
+        pa.default_memory_pool().release_unused()
 
     known = stored(rows.mapInArrow(describe, "doc_id long, n long, key long, points array<long>, sketch binary"), "shingle-sets")
     first = stored(known.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("n").alias("n")), "distinct-sets")
@@ -296,14 +329,17 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                 sets = shingles_of(*words_of(part.column(1)))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([set_key(s) for s in sets], pa.int64()), pa.array(
                     [packed(s) for s in sets], pa.binary())], ["places", "key", "shingles"])
+        pa.default_memory_pool().release_unused()
 
     sets = (rows.join(_sent_if_small(wanted), "doc_id").select("places", "text")
             .mapInArrow(describe_sets, "places array<struct<leader: long, i: long, j: long>>, key long, shingles binary")
             .select(F.explode("places").alias("place"), "key", "shingles").select("place.*", "key", "shingles"))
 
     def compare(group: pa.Table) -> pa.Table:
-        distinct = {k: unpacked(s.as_buffer()) for k, s in zip(group.column("key").to_pylist(), group.column("shingles"))}
-        links = linked_sets(np.array(list(distinct)), list(distinct.values()))
+        keys, first = np.unique(group.column("key").to_numpy(), return_index=True)
+        packs = group.column("shingles")
+        links = linked_sets(keys, [unpacked(packs[i].as_buffer()) for i in first.tolist()])
+        pa.default_memory_pool().release_unused()
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     links = sets.groupBy("leader", "i", "j").applyInArrow(compare, "a long, b long")

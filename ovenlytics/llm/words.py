@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-_SLICE = 1 << 21  # bytes hashed at once; bounds the memory that 64-bit intermediates take
+_SLICE = 1 << 18  # bytes hashed at once; bounds the memory that 64-bit intermediates take
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 

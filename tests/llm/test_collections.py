@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -266,6 +267,24 @@ def test_comparison_connects_the_same_sets_however_lists_are_read(monkeypatch):
         assert sorted(copies.linked_sets(keys, sets)) == expected
 
 
+def test_comparing_sets_takes_little_more_memory_than_the_sets():
+    pick = np.random.default_rng(6)
+    sets = [np.unique(pick.integers(1, 2**63, 1500, dtype=np.uint64)) for _ in range(600)]
+    tracemalloc.start()
+    try:
+        assert copies.linked_sets(np.arange(600), sets) == []
+        assert tracemalloc.get_traced_memory()[1] < 3.5 * sum(s.nbytes for s in sets)
+    finally:
+        tracemalloc.stop()
+
+
+def test_frequent_shingles_are_counted_exactly():
+    sets = [np.array(s, np.uint64) for s in ([1, 2, 9], [1, 2], [2, 9], [1, 2**64 - 1], [2])]
+    values, counts, total = copies.frequent(sets, 3)
+    assert (values.tolist(), counts.tolist(), total) == ([1, 2], [3, 4], 10)
+    assert copies.frequent([], 3)[2] == 0
+
+
 @pytest.mark.parametrize("values", [[], [0], [2**64 - 1], [0, 1, 2**63, 2**64 - 1], list(range(0, 5000, 7))])
 def test_packed_sets_come_back_unchanged(values):
     shingles = np.array(values, np.uint64)
